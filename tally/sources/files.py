@@ -18,8 +18,11 @@ from pyspark.sql.types import StructType
 
 from tally.sources.records import is_json_object
 
-# Options shared by every CSV read: keep the text of each field exactly as written.
+# Options shared by every CSV read: keep the text of each field exactly as written, and read
+# quotes the RFC 4180 way (a quote inside a quoted field is doubled; backslashes are literal).
 CSV_VERBATIM = {
+    "quote": '"',
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",

@@ -7,8 +7,9 @@ its progress in a checkpoint folder, so a stopped job resumes where it left off.
 * ``start_status_counts``  - running rows per status, republished after every batch.
 * ``start_latest_states``  - upsert of every batch into a current-state table keyed by order id.
 * ``start_daily_counts``   - rows per order day, each day emitted once when the watermark
-  (the latest order time seen minus a lateness allowance) has passed it; rows for days
-  already finalised are dropped.
+  (the latest order time seen minus a lateness allowance) has passed its end.  A record is
+  dropped when its day had already been closed by the watermark the previous micro-batch
+  used, so records arriving within the allowance are always counted.
 """
 
 from __future__ import annotations
