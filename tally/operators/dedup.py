@@ -2,8 +2,8 @@
 
 These are the operators of a change log: a record may arrive several times (exact repeats) or
 arrive again with new content (a newer version).  None of them sorts or windows whole groups:
-the latest version is ``max`` over a struct that leads with the version column, and "all copies
-identical" is ``min(row) == max(row)``, both of which combine map-side like a sum.
+the latest version is ``max`` over a struct that leads with the version column, which combines
+map-side like a sum, and "all copies identical" is a distinct count of whole rows per key.
 """
 
 from __future__ import annotations
@@ -46,17 +46,15 @@ def distinct_with_copies(df: DataFrame, copies_name: str = "copies") -> DataFram
 def repeated_keys(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Keys that occur on more than one row: ``copies`` and whether all their rows are equal.
 
-    ``identical`` compares every column (or ``columns``) with NULL equal to NULL.
+    ``identical`` compares every column (or ``columns``) with NULL equal to NULL: a key's rows
+    are identical when they form a single distinct row.  Both aggregation stages are hash
+    aggregates (the distinct step shuffles on the key and the row together).
     """
     cols = [c for c in (columns or df.columns) if c != key]
     row = F.struct(*[F.col(c) for c in cols])
     return (
         df.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min(row).alias("__lo"),
-            F.max(row).alias("__hi"),
-        )
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("__variants"))
         .where(F.col("copies") > 1)
-        .select(key, "copies", F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical"))
+        .select(key, "copies", (F.col("__variants") == 1).alias("identical"))
     )

@@ -50,21 +50,28 @@ def fields_per_row(
     occurrences that are spread over tasks before the rows are generated.
     """
     counted = lines.groupBy(F.col(line_col).alias("line")).agg(F.count(F.lit(1)).alias("n"))
-    ranges = counted.select(
-        "line",
-        "n",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk))).alias("part"),
-    ).repartition("line", "part")
-    occurrences = ranges.select(
-        "line",
-        F.explode(
-            F.sequence(
-                F.col("part") * chunk + 1,
-                F.least(F.col("n"), (F.col("part") + 1) * chunk),
-            )
-        ).alias("occurrence"),
+    # Lines repeated at most ``chunk`` times regenerate their copies where they were counted.
+    few = counted.where(F.col("n") <= chunk).select(
+        "line", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("occurrence")
+    )
+    # Heavily repeated lines are cut into ranges that are spread over tasks first.  Both
+    # branches read the same counted exchange, which Spark computes once and reuses.
+    many = (
+        counted.where(F.col("n") > chunk)
+        .select(
+            "line",
+            "n",
+            F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk))).alias("part"),
+        )
+        .repartition("line", "part")
+        .select(
+            "line",
+            F.explode(
+                F.sequence(F.col("part") * chunk + 1, F.least(F.col("n"), (F.col("part") + 1) * chunk))
+            ).alias("occurrence"),
+        )
     )
-    return occurrences.select(
+    return few.unionByName(many).select(
         "line",
         F.col("occurrence").cast("int"),
         F.posexplode(split_literal("line", separator)).alias("pos", "field"),

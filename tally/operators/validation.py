@@ -17,10 +17,11 @@ def orphan_keys(
 ) -> DataFrame:
     """Per non-NULL fact key absent from the master table: ``key`` and the given measures.
 
-    The facts are aggregated per key first, so the anti join sees one row per key on each side
-    and a key holding a large share of the facts costs one row, not a skewed join partition.
-    Both sides are then hash-partitioned on the key; adaptive execution may turn the join into
-    a broadcast when the aggregated master side is measured small at run time.
+    Written as "aggregate per key, then keep keys the master lacks".  Catalyst may push the
+    anti join below the aggregate so it filters raw rows; the master's distinct keys are then
+    broadcast only when their measured size is under the broadcast threshold.  Otherwise both
+    sides are shuffled on the key, and adaptive execution splits the partition of a key that
+    holds a large share of the facts (skew join).
     """
     per_key = (
         facts.where(F.col(key).isNotNull())
