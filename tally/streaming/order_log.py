@@ -121,14 +121,27 @@ def start_latest_states(
 
 # --- finalised daily counts --------------------------------------------------------------------
 
+DAY_MICROS = 86_400_000_000
+
+
 def daily_counts(stream: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Rows per order day with a watermark on order time; late rows for closed days are dropped."""
+    """Rows per order day with a watermark on order time; late rows for closed days are dropped.
+
+    Order times are wall-clock times (timestamp_ntz).  Watermarks need an instant, so each
+    order time is mapped to the instant with the same wall clock in UTC; days then begin at
+    wall-clock midnight whatever the session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    event_time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("order_date")))
     return (
-        stream.withColumn("event_time", F.col("order_date").cast("timestamp"))
+        stream.withColumn("event_time", event_time)
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "n_rows")
+        .select(
+            F.date_from_unix_date(F.floor(F.unix_micros(F.col("w.start")) / DAY_MICROS).cast("int")).alias("day"),
+            "n_rows",
+        )
     )
 
 
