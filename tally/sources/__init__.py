@@ -18,7 +18,9 @@ from tally.sources.records import (
     is_json_object,
     json_records_inferred,
     records_declared,
+    range_table,
     records_inferred,
+    records_keyed,
     records_scalar,
 )
 
@@ -36,6 +38,8 @@ __all__ = [
     "read_json_lines",
     "read_text_lines",
     "records_declared",
+    "range_table",
     "records_inferred",
+    "records_keyed",
     "records_scalar",
 ]

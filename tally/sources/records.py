@@ -45,6 +45,23 @@ def records_scalar(spark: SparkSession, values: RDD | list, value_type: DataType
     return spark.createDataFrame(values, value_type, verifySchema=True)
 
 
+def records_keyed(spark: SparkSession, records: RDD | list, schema: StructType | str | None = None) -> DataFrame:
+    """Dict records bound by key.
+
+    With a declared schema the columns follow the schema: a missing key is NULL and an extra key
+    is dropped.  Without one the columns are the records' keys in alphabetical order, with types
+    inferred from the values; a dict holding lists gives one row of array cells.
+    """
+    if schema is None:
+        return spark.createDataFrame(records)
+    return spark.createDataFrame(records, schema, verifySchema=True)
+
+
+def range_table(spark: SparkSession, start: int, end: int, step: int = 1, partitions: int | None = None) -> DataFrame:
+    """Integers from ``start`` up to but excluding ``end`` as column ``id``, generated in parallel."""
+    return spark.range(start, end, step, numPartitions=partitions)
+
+
 def _atomic_type(spark: SparkSession, ddl: str) -> DataType:
     # A one-field DDL parses in the JVM; take the field's type.
     return spark.createDataFrame([], f"value {ddl}").schema["value"].dataType

@@ -197,3 +197,18 @@ def test_json_records_by_key(spark):
     assert got[0] == (1, "71", "R", "Q", None)
     assert got[1] == (2, "20", "S", "F", "01234")
     assert len(got) == 3
+
+
+def test_keyed_records_and_ranges(spark):
+    from tally.sources import range_table, records_keyed
+
+    sc = spark.sparkContext
+    dicts = [{"name": "Ann", "age": 30, "city": "X"}, {"name": "Bo", "city": "Y", "zip": "01234"}]
+    declared = records_keyed(spark, sc.parallelize(dicts), "name string, age int, city string")
+    assert declared.columns == ["name", "age", "city"]
+    assert sorted(tuple(r) for r in declared.collect()) == [("Ann", 30, "X"), ("Bo", None, "Y")]
+    inferred = records_keyed(spark, [{"marks": [10, 20], "name": ["a", "b"]}])
+    assert inferred.columns == ["marks", "name"] and inferred.count() == 1
+    assert inferred.first().marks == [10, 20]
+    r = range_table(spark, 1, 10)
+    assert sorted(x.id for x in r.collect()) == list(range(1, 10))
