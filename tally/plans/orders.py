@@ -8,7 +8,7 @@ none joins the log with itself or sorts it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions import clean_code, exact_sum, format_label, seconds_between
@@ -393,3 +393,62 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers holding at least 1% of the log's rows (with a customer), in bounded memory."""
     df = _log(spark, data_dir).where(F.col("customer_id").isNotNull())
     return heavy_hitters(df, "customer_id", min_share=0.01, max_error_share=0.001)
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders move between statuses: consecutive arrivals of an order, counted per move.
+
+    Arrivals of an order are ordered by ``loaded_at``; exact repeats (same order and arrival
+    time) are not moves.  Statuses are compared as stored, NULL being a value.  One shuffle and
+    sort on order id feeds the window; the moves are then counted per (from, to) pair.
+    """
+    df = _log(spark, data_dir).select("order_id", "loaded_at", "order_status")
+    w = Window.partitionBy("order_id").orderBy("loaded_at")
+    moves = df.select(
+        "order_id",
+        F.lag("order_status").over(w).alias("from_status"),
+        F.col("order_status").alias("to_status"),
+        F.lag("loaded_at").over(w).alias("previous_at"),
+        "loaded_at",
+    ).where(F.col("previous_at") < F.col("loaded_at"))
+    return moves.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders")
+    )
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT order_id, loaded_at, order_status FROM shop_orders),
+t AS (SELECT order_id, lag(order_status) OVER w AS from_status, order_status AS to_status,
+             lag(loaded_at) OVER w AS previous_at
+      FROM d WINDOW w AS (PARTITION BY order_id ORDER BY loaded_at))
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
+FROM t WHERE previous_at IS NOT NULL GROUP BY 1, 2
+""".strip()
+
+
+def customer_state_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows and ordering customers per customer state (trimmed, upper-cased).
+
+    Orders whose customer is NULL or missing from the export count under a NULL state.  The
+    log is first reduced to one row per customer (a partial aggregate, so the customer holding
+    a tenth of the log is one row), then joined to one row per customer of the export.
+    """
+    per_customer = _log(spark, data_dir).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    states = (
+        load(spark, data_dir, SHOPPERS)
+        .select("customer_id", clean_code("customer_state").alias("state"))
+        .distinct()
+    )
+    return (
+        per_customer.join(states, "customer_id", "left")
+        .groupBy("state")
+        .agg(F.count("customer_id").alias("customers"), F.sum("n_rows").alias("n_rows"))
+    )
+
+
+CUSTOMER_STATE_ORDERS_SQL = """
+WITH per AS (SELECT customer_id, count(*) AS n_rows FROM shop_orders GROUP BY 1),
+s AS (SELECT DISTINCT customer_id, upper(trim(customer_state, ' ')) AS state FROM shoppers)
+SELECT s.state, count(per.customer_id) AS customers, sum(per.n_rows)::BIGINT AS n_rows
+FROM per LEFT JOIN s ON per.customer_id = s.customer_id GROUP BY 1
+""".strip()

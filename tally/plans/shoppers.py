@@ -124,3 +124,40 @@ def customer_csv_profile(spark: SparkSession, csv_path: str) -> DataFrame:
 def customer_csv_state_counts(spark: SparkSession, csv_path: str) -> DataFrame:
     """Lines per state exactly as written in the export; NULL state is one group."""
     return group_count(read_customer_csv(spark, csv_path), "customer_state")
+
+
+# Zip code shapes, most specific first; anything else is 'other'.
+ZIP_FORMATS = [
+    ("five_digits", r"^[0-9]{5}$"),
+    ("zip_plus_four", r"^[0-9]{5}-[0-9]{4}$"),
+    ("four_digits", r"^[0-9]{4}$"),
+]
+
+
+def shopper_zipcode_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct customers per zip code shape; NULL zip codes form their own group.
+
+    A validation of the export: four-digit codes are usually five-digit codes that lost a
+    leading zero on a numeric round trip.
+    """
+    zip_code = F.col("customer_zipcode")
+    shape = F.when(zip_code.isNull(), F.lit(None).cast("string"))
+    for name, pattern in ZIP_FORMATS:
+        shape = shape.when(zip_code.rlike(pattern), F.lit(name))
+    shape = shape.otherwise(F.lit("other"))
+    return (
+        _shoppers(spark, data_dir)
+        .groupBy(shape.alias("zip_format"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("customer_id").alias("customers"))
+    )
+
+
+SHOPPER_ZIPCODE_FORMATS_SQL = """
+SELECT CASE WHEN customer_zipcode IS NULL THEN NULL
+            WHEN regexp_matches(customer_zipcode, '^[0-9]{5}$') THEN 'five_digits'
+            WHEN regexp_matches(customer_zipcode, '^[0-9]{5}-[0-9]{4}$') THEN 'zip_plus_four'
+            WHEN regexp_matches(customer_zipcode, '^[0-9]{4}$') THEN 'four_digits'
+            ELSE 'other' END AS zip_format,
+       count(*) AS n_rows, count(DISTINCT customer_id) AS customers
+FROM shoppers GROUP BY 1
+""".strip()

@@ -35,6 +35,9 @@ CHECKED = [
     (orders.order_load_delay_by_status, orders.ORDER_LOAD_DELAY_BY_STATUS_SQL),
     (orders.order_distinct_rows, orders.ORDER_DISTINCT_ROWS_SQL),
     (orders.order_latest_status, orders.ORDER_LATEST_STATUS_SQL),
+    (orders.order_status_transitions, orders.ORDER_STATUS_TRANSITIONS_SQL),
+    (orders.customer_state_orders, orders.CUSTOMER_STATE_ORDERS_SQL),
+    (shoppers.shopper_zipcode_formats, shoppers.SHOPPER_ZIPCODE_FORMATS_SQL),
     (shoppers.shopper_state_clean_counts, shoppers.SHOPPER_STATE_CLEAN_COUNTS_SQL),
     (shoppers.shopper_repeat_report, shoppers.SHOPPER_REPEAT_REPORT_SQL),
     (shoppers.shopper_view_preview, shoppers.SHOPPER_VIEW_PREVIEW_SQL),
