@@ -84,7 +84,7 @@ FROM exam_marks
 
 
 def most_common_sirname(df: DataFrame) -> str | None:
-    """The sirname held by most rows (ties broken by the smaller text); one value to the driver."""
+    """The sirname held by most rows (ties broken by the smaller text); one value reaches the Spark driver."""
     row = (
         df.where(F.col("sirname").isNotNull())
         .groupBy("sirname")

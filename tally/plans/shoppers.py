@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, ShortType
+from pyspark.sql.types import IntegerType, ShortType
 
 from tally.functions import clean_code, struct_cell
 from tally.operators import group_count, repeated_keys, table_profile
