@@ -2,11 +2,14 @@
 
 Jobs that land data (typed tables, quarantines, stream checkpoints) need a folder that every
 executor can reach.  The cluster names one in ``spark.checkpoint.dir``; we take a fresh sub-folder
-of it per job run so that runs never collide and nothing written earlier is touched.
+of it per job run so that runs never collide and nothing written earlier is touched.  Only a
+local-mode session (one machine, as in tests) without that setting gets a private temporary
+folder instead; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,10 +19,13 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as configured in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach "
-            "or pass an explicit output folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach "
+                "or pass an explicit output folder"
+            )
+        root = tempfile.mkdtemp(prefix="tally-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
