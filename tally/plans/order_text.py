@@ -149,7 +149,7 @@ def write_orders_by_month(orders: DataFrame, target: str) -> None:
 def order_csv_partitioned_write(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Land the orders CSV by month into ``target`` (safe to rerun) and read the folder back."""
     write_orders_by_month(order_csv_declared(spark, path), target)
-    return spark.read.parquet(target)
+    return spark.read.schema(f"{ORDER_CSV_SCHEMA}, month date").parquet(target)
 
 
 def order_csv_date_counts(spark: SparkSession, path: str) -> DataFrame:
