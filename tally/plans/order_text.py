@@ -7,6 +7,8 @@ written exactly; CSV jobs honour quotes and turn unparsable fields into NULL.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from tally.sources import (
 )
 from tally.workspace import fresh_dir
 
+logger = logging.getLogger(__name__)
+
 # The orders CSV as declared: the date keeps only its calendar day.
 ORDER_CSV_SCHEMA = "order_id bigint, order_date date, customer_id bigint, order_status string"
 
@@ -39,9 +43,20 @@ def land_order_lines(lines: DataFrame, out_dir: str) -> LandedLines:
     return land_lines(parse_lines_strict(lines, ORDER_LINE_FIELDS), out_dir)
 
 
+def report_landing(spark: SparkSession, landed: LandedLines) -> tuple[int, int]:
+    """Log and return the good and bad line counts of a landed load (read from its output)."""
+    good, bad = landed.counts(spark).first()
+    logger.info("order lines landed at %s: %d good, %d quarantined", landed.path, good, bad)
+    return good, bad
+
+
 def order_text_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Good order lines as a typed table; bad lines go to the quarantine beside it."""
+    """Good order lines as a typed table; bad lines go to the quarantine beside it.
+
+    The good and bad line counts are logged once the load is written.
+    """
     landed = land_order_lines(_lines(spark, data_dir), out_dir or fresh_dir(spark, "order_text_typed_load"))
+    report_landing(spark, landed)
     return landed.good(spark)
 
 
