@@ -343,9 +343,16 @@ def latest_order_states(df: DataFrame) -> DataFrame:
 
 
 def write_order_states(states: DataFrame, path: str) -> None:
-    """Write a current-state table, partitioned by order month; a rerun replaces it."""
+    """Write a current-state table, partitioned by order month; a rerun replaces it.
+
+    The states come out of a shuffle on order id, so every task holds every month.  A rebalance
+    on the month lets adaptive execution route each month to few tasks (splitting large months
+    into advisory-sized pieces), so each month is written as a few well-sized files instead of
+    one small file per task.
+    """
     (
         states.withColumn("order_month", F.trunc(F.to_date("order_date"), "month"))
+        .hint("rebalance", "order_month")
         .write.mode("overwrite")
         .partitionBy("order_month")
         .parquet(path)

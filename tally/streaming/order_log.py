@@ -90,7 +90,8 @@ def merge_latest_states(batch: DataFrame, target: str) -> None:
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "order_month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")
         .parquet(target)
