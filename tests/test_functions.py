@@ -22,7 +22,7 @@ def test_lenient_number_accepts_decimal_forms_only(spark):
     cases = [
         ("1.5", 1.5), (" 4 ", 4.0), ("1e2", 100.0), ("+3", 3.0), ("-1", -1.0), (".5", 0.5),
         ("", None), ("bolt", None), ("n/a", None), ("1d", None), ("1_000", None),
-        ("NaN", None), ("Infinity", None), (None, None), ("1.", 1.0), ("4\t", None),
+        ("NaN", None), ("Infinity", None), (None, None), ("1.", 1.0), ("4\t", None), ("4\n", None),
     ]
     df = spark.createDataFrame(cases, "t string, want double")
     got = df.select("t", "want", lenient_number("t").alias("got")).collect()
@@ -45,7 +45,8 @@ def test_lenient_arithmetic_on_names_is_null(spark):
 
 def test_strict_long(spark):
     cases = [("00420", 420), ("+5", 5), ("-7", -7), (" 5", None), ("5.0", None), ("10x4", None),
-             ("", None), ("99999999999999999999", None), ("9223372036854775807", 9223372036854775807)]
+             ("", None), ("99999999999999999999", None), ("9223372036854775807", 9223372036854775807),
+             ("5\n", None), ("5\r", None)]
     df = spark.createDataFrame(cases, "t string, want long")
     for r in df.select("want", strict_long("t").alias("got")).collect():
         assert r.got == r.want
