@@ -139,9 +139,9 @@ def order_csv_declared(spark: SparkSession, path: str) -> DataFrame:
 
 
 def land_order_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Land the declared-schema CSV as a typed table and return it."""
+    """Land the declared-schema CSV as a typed table in a new folder and return it."""
     target = out_dir or fresh_dir(spark, "order_csv")
-    order_csv_declared(spark, path).write.mode("overwrite").parquet(target)
+    order_csv_declared(spark, path).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -343,7 +343,10 @@ def latest_order_states(df: DataFrame) -> DataFrame:
 
 
 def write_order_states(states: DataFrame, path: str) -> None:
-    """Write a current-state table, partitioned by order month; a rerun replaces it.
+    """Write a current-state table, partitioned by order month.
+
+    Only the months present in ``states`` are replaced (dynamic partition overwrite), so a
+    rerun on the same input leaves the table as it was and other months are never touched.
 
     The states come out of a shuffle on order id, so every task holds every month.  A rebalance
     on the month lets adaptive execution route each month to few tasks (splitting large months
@@ -354,6 +357,7 @@ def write_order_states(states: DataFrame, path: str) -> None:
         states.withColumn("order_month", F.trunc(F.to_date("order_date"), "month"))
         .hint("rebalance", "order_month")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")
         .parquet(path)
     )

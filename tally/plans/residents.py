@@ -33,9 +33,10 @@ def land_residents(records: DataFrame, path: str) -> str:
     """Write bound records and the quarantine of unparsable payloads in one pass.
 
     The folder is partitioned by ``valid``: every record appears once, and only the records
-    under ``valid=false`` keep their payload text for inspection.
+    under ``valid=false`` keep their payload text for inspection.  ``path`` must be a new
+    folder; an existing one is an error, never overwritten.
     """
-    bind_residents(records).write.mode("overwrite").partitionBy("valid").parquet(path)
+    bind_residents(records).write.mode("errorifexists").partitionBy("valid").parquet(path)
     return path
 
 

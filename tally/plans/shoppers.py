@@ -103,16 +103,16 @@ def widen_integers(df: DataFrame) -> DataFrame:
 
 
 def land_customer_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
-    """Land the export as a typed Parquet table (inferred types, integers as bigint)."""
+    """Land the export as a typed Parquet table in a new folder (inferred types, integers as bigint)."""
     path = out_dir or fresh_dir(spark, "customer_csv")
-    widen_integers(read_customer_csv(spark, csv_path)).write.mode("overwrite").parquet(path)
+    widen_integers(read_customer_csv(spark, csv_path)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def land_customer_csv_declared(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
-    """Land the export under the declared schema: ids as bigint, all codes kept as text."""
+    """Land the export in a new folder under the declared schema: ids as bigint, codes as text."""
     path = out_dir or fresh_dir(spark, "customer_csv_declared")
-    read_csv_declared(spark, csv_path, CUSTOMER_SCHEMA, header=True).write.mode("overwrite").parquet(path)
+    read_csv_declared(spark, csv_path, CUSTOMER_SCHEMA, header=True).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -95,7 +95,8 @@ def land_lines(parsed: DataFrame, path: str) -> LandedLines:
     """Write a ``parse_lines_strict`` result in one pass, partitioned into good and bad lines.
 
     Good rows keep their typed columns and drop the text; bad lines keep only the text.  One scan
-    of the source feeds both outputs, and rerunning overwrites the folder.
+    of the source feeds both outputs.  ``path`` must be a new folder; an existing one is an
+    error, never overwritten.
     """
     fields = [c for c in parsed.columns if c not in ("line", "ok")]
     out = parsed.select(
@@ -103,5 +104,5 @@ def land_lines(parsed: DataFrame, path: str) -> LandedLines:
         *fields,
         "ok",
     )
-    out.write.mode("overwrite").partitionBy("ok").parquet(path)
+    out.write.mode("errorifexists").partitionBy("ok").parquet(path)
     return LandedLines(path=path, fields=fields, schema=out.schema)

@@ -13,6 +13,7 @@ from tally.streaming.order_log import (
     merge_latest_states,
     order_log_stream,
     read_states,
+    read_status_counts,
     start_daily_counts,
     start_latest_states,
     start_status_counts,
@@ -27,6 +28,7 @@ __all__ = [
     "merge_latest_states",
     "order_log_stream",
     "read_states",
+    "read_status_counts",
     "start_daily_counts",
     "start_latest_states",
     "start_order_text_ingest",

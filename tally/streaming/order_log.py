@@ -45,25 +45,33 @@ def _trigger(writer, available_now: bool):
 def start_status_counts(
     stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep rows-per-status over everything read so far in ``target`` (Parquet).
+    """Keep rows-per-status over everything read so far.
 
-    The counts live in the streaming state store (one row per status); after each batch the
-    complete result replaces ``target``, so replaying a batch after a restart writes the same
-    table again.
+    The counts live in the streaming state store (one row per status).  After each batch the
+    statuses whose count changed are appended to ``target`` with the batch id, so ``target`` is
+    a change log that is never rewritten; ``read_status_counts`` gives the current counts.  A
+    batch replayed after a restart appends the same counts again, which changes no result.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target)
 
     counts = stream.groupBy("order_status").count()
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()
 
 
+def read_status_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Current rows per status from the change log: running counts only grow, so the latest
+    count of a status is its largest."""
+    log = spark.read.schema("order_status string, count bigint, batch_id bigint").parquet(target)
+    return log.groupBy("order_status").agg(F.max("count").alias("count"))
+
+
 # --- current state per order -------------------------------------------------------------------
 
 def _with_month(df: DataFrame) -> DataFrame:

@@ -120,6 +120,11 @@ def test_summary_syntaxes_agree_on_the_gradebook(spark, small_dir):
     assert marks.summary_statement(spark, df).first() == a
 
 
+def test_landing_refuses_an_existing_folder(spark, small_dir, out):
+    with pytest.raises(Exception):
+        residents.resident_records_load(spark, small_dir, out)
+
+
 def test_latest_status_rerun_leaves_table_unchanged(spark, small_dir, out):
     first = as_bag(orders.order_latest_status(spark, small_dir, out).collect())
     second = as_bag(orders.order_latest_status(spark, small_dir, out).collect())
@@ -128,8 +133,9 @@ def test_latest_status_rerun_leaves_table_unchanged(spark, small_dir, out):
 
 def test_residents_quarantine_holds_unparsable_payloads(spark, data_root, out):
     data_dir = os.path.join(data_root, "odd")
-    residents.resident_records_load(spark, data_dir, out)
-    bad = residents.resident_quarantine(spark, out)
+    target = os.path.join(out, "residents")
+    residents.resident_records_load(spark, data_dir, target)
+    bad = residents.resident_quarantine(spark, target)
     con = duck(data_dir)
     want = con.execute(
         "SELECT record_id, payload FROM resident_records WHERE NOT json_valid(payload) "
