@@ -150,19 +150,22 @@ def test_inferred_residents_columns(spark, small_dir):
     assert dict(df.dtypes)["age"] == "string"
 
 
-def test_shopper_fullname_struct(spark, small_dir):
-    df = shoppers.shopper_fullname_struct(spark, small_dir)
+def test_shopper_fullname_struct(spark, dataset):
+    data_dir, _ = dataset
+    df = shoppers.shopper_fullname_struct(spark, data_dir)
     assert df.schema["fullname"].dataType.simpleString() == "struct<firstname:string,lastname:string>"
-    src = spark.read.parquet(f"{small_dir}/shoppers.parquet")
-    assert df.count() == src.count()
-    assert df.where(F.col("fullname").isNull()).count() == 0
-
-
-def test_student_name_array_keeps_null_elements(spark, data_root):
-    df = marks.student_name_array(spark, os.path.join(data_root, "odd"))
-    assert df.where(F.size("names") != 2).count() == 0
-    src = spark.read.parquet(f"{data_root}/odd/exam_marks.parquet")
-    assert df.where(F.col("names")[1].isNull()).count() == src.where(F.col("sirname").isNull()).count()
+    src = spark.read.parquet(f"{data_dir}/shoppers.parquet")
+    want = [(r.customer_id, (r.customer_fname, r.customer_lname), r.customer_city) for r in src.collect()]
+    got = [(r.customer_id, tuple(r.fullname), r.city) for r in df.collect()]
+    assert as_bag(got) == as_bag(want)
+
+
+def test_student_name_array_round_trip(spark, dataset):
+    data_dir, _ = dataset
+    df = marks.student_name_array(spark, data_dir)
+    src = spark.read.parquet(f"{data_dir}/exam_marks.parquet")
+    want = [(r.student_id, (r.name, r.sirname)) for r in src.collect()]
+    assert as_bag((r.student_id, tuple(r.names)) for r in df.collect()) == as_bag(want)
 
 
 def test_order_csv_partitioned_write_is_safe_to_rerun(spark, out):
