@@ -1,13 +1,70 @@
-"""Nested customer profiles from JSON Lines."""
+"""Nested customer profiles from JSON Lines, and their agreement with the customer export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tally.plans.tables import SHOPPER_PROFILES, SHOPPERS, load
 from tally.sources import read_json_lines
+from tally.sources.files import parse_json_lines
 from tally.streaming.ingest import CUSTOMER_PROFILE_SCHEMA
 
 
 def read_customer_profiles(spark: SparkSession, path: str) -> DataFrame:
     """Profiles under the declared nested schema: id, fullname struct and city."""
     return read_json_lines(spark, path, CUSTOMER_PROFILE_SCHEMA)
+
+
+def shopper_profile_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose profile lines disagree with the export's first and last name.
+
+    Profile lines (the ``shopper_json`` table, one JSON object per row) are bound by key; a line
+    matches when its fullname equals the export's (first, last) name exactly, a missing or
+    NULL part never matching.  One row per customer present in both with at least one line
+    that does not match: ``n_profiles`` lines in all, ``n_matching`` of them matching.  Profile
+    lines are first counted per (customer, name) and the export reduced to one row per
+    customer, so repeated lines reach the join as one row.
+    """
+    profiles = parse_json_lines(load(spark, data_dir, SHOPPER_PROFILES), CUSTOMER_PROFILE_SCHEMA)
+    names = (
+        load(spark, data_dir, SHOPPERS)
+        .select("customer_id", F.struct(F.col("customer_fname").alias("firstname"),
+                                        F.col("customer_lname").alias("lastname")).alias("name"))
+        .distinct()
+    )
+    per_customer = (
+        profiles.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "fullname")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    matched = per_customer.join(names, "customer_id").select(
+        "customer_id",
+        "lines",
+        (F.col("fullname.firstname") == F.col("name.firstname"))
+        & (F.col("fullname.lastname") == F.col("name.lastname")),
+    ).toDF("customer_id", "lines", "same")
+    return (
+        matched.groupBy("customer_id")
+        .agg(
+            F.sum("lines").alias("n_profiles"),
+            F.sum(F.when(F.col("same"), F.col("lines")).otherwise(0)).alias("n_matching"),
+        )
+        .where(F.col("n_matching") < F.col("n_profiles"))
+    )
+
+
+SHOPPER_PROFILE_MISMATCHES_SQL = """
+WITH p AS (
+  SELECT CASE WHEN json_type(j, 'customer_id') IN ('BIGINT', 'UBIGINT') THEN (j->>'customer_id')::BIGINT END
+           AS customer_id,
+         CASE WHEN json_type(j, 'fullname') = 'OBJECT' THEN j->'fullname'->>'firstname' END AS firstname,
+         CASE WHEN json_type(j, 'fullname') = 'OBJECT' THEN j->'fullname'->>'lastname' END AS lastname
+  FROM (SELECT CASE WHEN json_valid(value) THEN value END::JSON AS j FROM shopper_json)),
+s AS (SELECT DISTINCT customer_id, customer_fname, customer_lname FROM shoppers)
+SELECT p.customer_id, count(*) AS n_profiles,
+       count(*) FILTER (WHERE p.firstname = s.customer_fname AND p.lastname = s.customer_lname) AS n_matching
+FROM p JOIN s ON p.customer_id = s.customer_id
+GROUP BY 1
+HAVING count(*) FILTER (WHERE p.firstname = s.customer_fname AND p.lastname = s.customer_lname) < count(*)
+""".strip()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tally.plans import marks, order_text, orders, residents, sequences, shoppers
+from tally.plans import marks, order_text, orders, profiles, residents, sequences, shoppers
 
 TABLES = ["shoppers", "shopper_json", "shop_orders", "order_text", "exam_marks", "resident_records", "seq_bounds"]
 
@@ -38,6 +38,7 @@ CHECKED = [
     (orders.order_status_transitions, orders.ORDER_STATUS_TRANSITIONS_SQL),
     (orders.customer_state_orders, orders.CUSTOMER_STATE_ORDERS_SQL),
     (shoppers.shopper_zipcode_formats, shoppers.SHOPPER_ZIPCODE_FORMATS_SQL),
+    (profiles.shopper_profile_mismatches, profiles.SHOPPER_PROFILE_MISMATCHES_SQL),
     (shoppers.shopper_state_clean_counts, shoppers.SHOPPER_STATE_CLEAN_COUNTS_SQL),
     (shoppers.shopper_repeat_report, shoppers.SHOPPER_REPEAT_REPORT_SQL),
     (shoppers.shopper_view_preview, shoppers.SHOPPER_VIEW_PREVIEW_SQL),
