@@ -15,6 +15,8 @@ Zero-padded digits count as integers, as in Spark's inference.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +26,49 @@ from tally.sources.files import read_csv_declared
 DEFAULT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.S"
 
 
+# Pattern letters of purely numeric date-time fields.
+_NUMERIC_FIELDS = set("yMdHhmsS")
+
+
+def timestamp_shape(timestamp_format: str) -> str | None:
+    """A regular expression every text in ``timestamp_format`` must match, if one is cheap to state.
+
+    Only formats made of numeric fields (year, month, day, hour, minute, second, fraction) and
+    literal separators get one: each field becomes a run of digits.  Checking the shape first
+    spares the date-time parser the (slow) failures on text that cannot be a timestamp.
+    """
+    if "'" in timestamp_format:
+        return None
+    parts = []
+    previous = None
+    for ch in timestamp_format:
+        if ch.isalpha():
+            if ch not in _NUMERIC_FIELDS:
+                return None
+            if ch != previous:
+                # A year beyond four digits is written with a sign.
+                parts.append(r"[+-]?[0-9]+" if ch == "y" else r"[0-9]+")
+        else:
+            parts.append(re.escape(ch))
+        previous = ch
+    return "^" + "".join(parts) + r"\z"
+
+
 def _all(pred):
     # bool_and over no rows is NULL; coalesce so an empty column never "passes" a test.
     return F.coalesce(F.bool_and(pred), F.lit(False))
 
 
+def _shaped(v, shape: str | None):
+    return v.rlike(shape) if shape else F.lit(True)
+
+
 def infer_text_types(
     df: DataFrame, columns: list[str], timestamp_format: str = DEFAULT_TIMESTAMP_FORMAT
 ) -> dict[str, str]:
     """Decide a Spark type for each text column of ``df`` in a single pass over the data."""
     ts_fmt = F.lit(timestamp_format)
+    shape = timestamp_shape(timestamp_format)
     measures = []
     for c in columns:
         v = F.col(c)
@@ -42,7 +77,7 @@ def infer_text_types(
             F.count(v).alias(f"{c}__n"),
             _all(v.isNull() | (digits & v.try_cast("int").isNotNull())).alias(f"{c}__int"),
             _all(v.isNull() | (digits & v.try_cast("bigint").isNotNull())).alias(f"{c}__long"),
-            _all(v.isNull() | F.try_to_timestamp(v, ts_fmt).isNotNull()).alias(f"{c}__ts"),
+            _all(v.isNull() | (_shaped(v, shape) & F.try_to_timestamp(v, ts_fmt).isNotNull())).alias(f"{c}__ts"),
         ]
     # One row of booleans: bounded by the column count, whatever the data size.
     flags = df.agg(*measures).first()

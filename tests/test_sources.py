@@ -212,3 +212,15 @@ def test_keyed_records_and_ranges(spark):
     assert inferred.first().marks == [10, 20]
     r = range_table(spark, 1, 10)
     assert sorted(x.id for x in r.collect()) == list(range(1, 10))
+
+
+def test_timestamp_shape_is_a_cheap_precheck():
+    import re as _re
+
+    from tally.sources.inference import timestamp_shape
+
+    shape = timestamp_shape("yyyy-MM-dd HH:mm:ss.S")
+    assert _re.search(shape.replace(r"\z", "$"), "2021-01-01 00:23:32.0")
+    assert not _re.search(shape.replace(r"\z", "$"), "COMPLETE")
+    assert timestamp_shape("dd MMM yyyy") is None
+    assert timestamp_shape("yyyy-MM-dd'T'HH") is None
