@@ -40,17 +40,16 @@ def timestamp_shape(timestamp_format: str) -> str | None:
     if "'" in timestamp_format:
         return None
     parts = []
-    previous = None
-    for ch in timestamp_format:
-        if ch.isalpha():
-            if ch not in _NUMERIC_FIELDS:
-                return None
-            if ch != previous:
-                # A year beyond four digits is written with a sign.
-                parts.append(r"[+-]?[0-9]+" if ch == "y" else r"[0-9]+")
+    for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]", timestamp_format):
+        text = run.group(0)
+        letter = text[0]
+        if not letter.isalpha():
+            parts.append(re.escape(text))
+        elif letter not in _NUMERIC_FIELDS or (letter == "M" and len(text) >= 3):
+            return None  # text fields such as month names: no cheap shape
         else:
-            parts.append(re.escape(ch))
-        previous = ch
+            # A year beyond four digits is written with a sign.
+            parts.append(r"[+-]?[0-9]+" if letter == "y" else r"[0-9]+")
     return "^" + "".join(parts) + r"\z"
 
 
