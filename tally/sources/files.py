@@ -14,7 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tally.sources.records import is_json_object
 
@@ -44,20 +51,42 @@ def read_csv_with_header(spark: SparkSession, path: str, infer_types: bool = Tru
     )
 
 
+def declared_struct(spark: SparkSession, schema: StructType | str) -> StructType:
+    """A schema given as DDL text or ``StructType``, as a ``StructType``."""
+    return schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
+
+
 def read_csv_declared(
     spark: SparkSession, path: str, schema: StructType | str, header: bool = False
 ) -> DataFrame:
     """CSV bound by position to a declared schema (DDL or ``StructType``); no inference pass.
 
     Missing trailing fields are NULL and extra fields are dropped.  A ``date`` column accepts
-    text carrying a time of day and keeps the calendar date.
+    text carrying a time of day and keeps the calendar date.  Date and timestamp fields are
+    read as text and converted with ``try_cast``: that accepts the same values as the CSV
+    reader's own lenient date parsing, without its per-value exception on every timestamp
+    that reaches a date field.
     """
-    return (
+    declared = declared_struct(spark, schema)
+    temporal = (DateType, TimestampType, TimestampNTZType)
+    as_text = StructType(
+        [
+            StructField(f.name, StringType(), f.nullable) if isinstance(f.dataType, temporal) else f
+            for f in declared.fields
+        ]
+    )
+    raw = (
         spark.read.options(**CSV_VERBATIM)
         .option("header", "true" if header else "false")
-        .schema(schema)
+        .schema(as_text)
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.col(f.name).try_cast(f.dataType).alias(f.name) if isinstance(f.dataType, temporal) else F.col(f.name)
+            for f in declared.fields
+        ]
+    )
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType | str, line_col: str = "value") -> DataFrame:
@@ -69,7 +98,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType | str, line_col: str =
     short) gives an all-NULL row: fields read before the break are not kept.  Blank lines give
     no row.
     """
-    fields = schema if isinstance(schema, StructType) else lines.sparkSession.createDataFrame([], schema).schema
+    fields = declared_struct(lines.sparkSession, schema)
     text = F.col(line_col)
     parsed = F.from_json(text, fields, {"mode": "PERMISSIVE"})
     valid = is_json_object(text)
