@@ -68,9 +68,13 @@ def _atomic_type(spark: SparkSession, ddl: str) -> DataType:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a JSON object, false when it is not (or is cut short)."""
+    """True when the text is a JSON object, false when it is not (or is cut short).
+
+    ``json_object_keys`` walks the whole object (nested values are skipped, not built), so it
+    fails on text cut short anywhere inside the object and is cheaper than a full parse.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, "map<string,string>").isNotNull()
+    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
 
 
 def bind_json_records(payload: Column | str, schema: StructType | str) -> Column:

@@ -179,6 +179,8 @@ def test_json_records_by_key(spark):
         (3, '{"age": 50, "name": "O'),
         (4, "[1, 2]"),
         (5, '{"city": null, "name": "N", "age": 5000000000}'),
+        (6, '{}'),
+        (7, '{"name": "P", "nested": {"a": [1, 2'),
     ]
     df = spark.createDataFrame(recs, "record_id long, payload string")
     bound = df.select(
@@ -190,13 +192,14 @@ def test_json_records_by_key(spark):
     assert bound[2].ok is False and tuple(bound[2].s) == (None, None, None)
     assert bound[3].ok is False
     assert tuple(bound[4].s) == ("N", None, None)
+    assert bound[5].ok is True and bound[6].ok is False
     inferred = json_records_inferred(df, "payload", keep=["record_id"]).orderBy("record_id")
     assert inferred.columns == ["record_id", "age", "city", "name", "zip"]
     assert inferred.dtypes[1] == ("age", "string")
     got = [tuple(r) for r in inferred.collect()]
     assert got[0] == (1, "71", "R", "Q", None)
     assert got[1] == (2, "20", "S", "F", "01234")
-    assert len(got) == 3
+    assert len(got) == 4
 
 
 def test_keyed_records_and_ranges(spark):
