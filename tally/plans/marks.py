@@ -63,10 +63,12 @@ GRADEBOOK_VIEW = "gradebook"
 
 
 def summary_fragments(df: DataFrame) -> DataFrame:
+    """The gradebook summary from SQL fragments (``selectExpr``)."""
     return df.selectExpr(*SUMMARY_FRAGMENTS)
 
 
 def summary_statement(spark: SparkSession, df: DataFrame, view: str = GRADEBOOK_VIEW) -> DataFrame:
+    """The gradebook summary from a SQL statement over ``df`` registered as ``view``."""
     df.createOrReplaceTempView(view)
     return spark.sql(f"SELECT {', '.join(SUMMARY_FRAGMENTS)} FROM {view}")
 

@@ -364,6 +364,7 @@ def write_order_states(states: DataFrame, path: str) -> None:
 
 
 def read_order_states(spark: SparkSession, path: str) -> DataFrame:
+    """A current-state table written by ``write_order_states``, without its partition column."""
     return spark.read.parquet(path).drop("order_month")
 
 

@@ -41,10 +41,12 @@ def land_residents(records: DataFrame, path: str) -> str:
 
 
 def landed_residents(spark: SparkSession, path: str) -> DataFrame:
+    """Every bound record of a landing folder: record_id, name, age, city."""
     return spark.read.parquet(path).select("record_id", "name", "age", "city")
 
 
 def resident_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined records of a landing folder with their payload text."""
     return spark.read.parquet(path).where(~F.col("valid")).select("record_id", "payload")
 
 
