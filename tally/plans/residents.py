@@ -69,9 +69,13 @@ def resident_records_inferred_load(spark: SparkSession, data_dir: str) -> DataFr
     return json_records_inferred(_records(spark, data_dir), "payload", keep=["record_id"])
 
 
-def resident_city_ages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Residents, residents with an age, and mean age per city of the bound records."""
-    bound = resident_records_load(spark, data_dir, out_dir)
+def resident_city_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents, residents with an age, and mean age per city of the bound records.
+
+    Aggregates the binding directly (one scan, one shuffle on city); unparsable payloads count
+    under a NULL city.
+    """
+    bound = bind_residents(_records(spark, data_dir))
     return bound.groupBy("city").agg(
         F.count(F.lit(1)).alias("residents"),
         F.count("age").alias("with_age"),
