@@ -20,6 +20,7 @@ from tally.sources import (
     LandedLines,
     land_lines,
     parse_lines_strict,
+    quarantine_lines,
     read_csv_declared,
     read_csv_headerless_inferred,
     read_text_lines,
@@ -60,10 +61,15 @@ def order_text_typed_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     return landed.good(spark)
 
 
-def order_text_status_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Good rows and distinct customers per status as parsed, bad lines set aside."""
-    landed = land_order_lines(_lines(spark, data_dir), out_dir or fresh_dir(spark, "order_text_status_counts"))
-    return landed.good(spark).groupBy("order_status").agg(
+def order_text_status_counts(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Good rows and distinct customers per status as parsed, bad lines set aside.
+
+    The bad lines are written to a quarantine folder; the counts come straight from the parse
+    (a second scan of the text is cheaper than landing and re-reading every good row).
+    """
+    parsed = parse_lines_strict(_lines(spark, data_dir), ORDER_LINE_FIELDS)
+    quarantine_lines(parsed, quarantine_dir or fresh_dir(spark, "order_text_quarantine"))
+    return parsed.where(F.col("ok")).groupBy("order_status").agg(
         F.count(F.lit(1)).alias("count"), F.count_distinct("customer_id").alias("customers")
     )
 

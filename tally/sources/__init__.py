@@ -5,6 +5,7 @@ from tally.sources.delimited import (
     LandedLines,
     land_lines,
     parse_lines_strict,
+    quarantine_lines,
 )
 from tally.sources.files import (
     read_csv_declared,
@@ -32,6 +33,7 @@ __all__ = [
     "json_records_inferred",
     "land_lines",
     "parse_lines_strict",
+    "quarantine_lines",
     "read_csv_declared",
     "read_csv_headerless_inferred",
     "read_csv_with_header",

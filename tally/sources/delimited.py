@@ -91,6 +91,14 @@ class LandedLines:
         )
 
 
+def quarantine_lines(parsed: DataFrame, path: str) -> None:
+    """Write only the bad lines of a ``parse_lines_strict`` result (column ``line``) to ``path``.
+
+    For jobs that use the good rows directly instead of landing them; ``path`` must be new.
+    """
+    parsed.where(~F.col("ok")).select("line").write.mode("errorifexists").parquet(path)
+
+
 def land_lines(parsed: DataFrame, path: str) -> LandedLines:
     """Write a ``parse_lines_strict`` result in one pass, partitioned into good and bad lines.
 

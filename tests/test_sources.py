@@ -227,3 +227,13 @@ def test_timestamp_shape_is_a_cheap_precheck():
     assert not _re.search(shape.replace(r"\z", "$"), "COMPLETE")
     assert timestamp_shape("dd MMM yyyy") is None
     assert timestamp_shape("yyyy-MM-dd'T'HH") is None
+
+
+def test_quarantine_only_writes_bad_lines(spark, out):
+    from tally.sources import quarantine_lines
+
+    lines = spark.createDataFrame([(v,) for v in ORDER_LINES], "value string")
+    target = os.path.join(out, "q")
+    quarantine_lines(parse_lines_strict(lines, ORDER_LINE_FIELDS), target)
+    got = sorted(r.line for r in spark.read.parquet(target).collect())
+    assert got == sorted([ORDER_LINES[1], ORDER_LINES[2], ORDER_LINES[3], ORDER_LINES[6]])
