@@ -191,3 +191,14 @@ def test_order_csv_partitioned_write_is_safe_to_rerun(spark, out):
     after = order_text.order_csv_partitioned_write(spark, src, target)
     got = sorted((r.order_id, str(r.month)) for r in after.collect())
     assert got == [(1, "2021-01-01"), (3, "None"), (4, "2021-02-01")]
+
+
+def test_conditional_counts_for_a_status_that_never_occurs(spark, small_dir):
+    row = orders.order_status_conditional_counts(spark, small_dir, status="?").first()
+    assert (row.matched_rows, row.matched_id_sum, row.hot_rows) == (0, None, 0)
+    lower = orders.order_status_conditional_counts(spark, small_dir, status="complete").first()
+    assert lower.matched_rows < orders.order_status_conditional_counts(spark, small_dir).first().matched_rows
+
+
+def test_conditional_total_for_a_missing_sirname_is_null(spark, small_dir):
+    assert marks.marks_conditional_total(spark, small_dir, sirname="Nowhere").first().new_col_1 is None
