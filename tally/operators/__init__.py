@@ -11,7 +11,13 @@ from tally.operators.aggregates import (
 )
 from tally.operators.dedup import distinct_with_copies, latest_per_key, repeated_keys
 from tally.operators.profile import table_profile
-from tally.operators.reshape import equality_flag, fields_per_row, first_rows, rename_positional
+from tally.operators.reshape import (
+    equality_flag,
+    fields_per_row,
+    first_rows,
+    rename_positional,
+    top_per_group,
+)
 from tally.operators.rowwise import audit_rows, audit_table, foreach_row, map_records
 from tally.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tally.operators.validation import orphan_keys
@@ -40,4 +46,5 @@ __all__ = [
     "repeated_keys",
     "sum_where",
     "table_profile",
+    "top_per_group",
 ]

@@ -1,11 +1,11 @@
-"""Projections that keep every row: column picks, positional renames, flags, ordered limits,
-and splitting text into one row per field."""
+"""Projections that keep every row (column picks, positional renames, flags, splitting text into
+one row per field) and ordered limits (the first rows overall or per group)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import split_literal
@@ -76,3 +76,23 @@ def fields_per_row(
         F.col("occurrence").cast("int"),
         F.posexplode(split_literal("line", separator)).alias("pos", "field"),
     ).select("line", "occurrence", F.col("pos").cast("int"), "field")
+
+
+def top_per_group(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column],
+    k: int,
+    rank_name: str = "rank",
+) -> DataFrame:
+    """The first ``k`` rows of each group in the given order, numbered from 1 in ``rank_name``.
+
+    Written as ``row_number() <= k`` over a window, which Spark plans with a partial group limit
+    before the shuffle: each map task sends at most ``k`` rows per group, so a group holding a
+    large share of the rows never reaches one task whole.  Ties must be broken by ``order_by``
+    (end it with a unique column) for the pick to be deterministic.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    return df.select("*", F.row_number().over(w).alias(rank_name)).where(F.col(rank_name) <= k)

@@ -31,6 +31,7 @@ from tally.operators import (
     rename_by_map,
     sum_where,
     table_profile,
+    top_per_group,
 )
 from tally.plans.tables import GRADEBOOK, load
 
@@ -295,3 +296,22 @@ def approx_marks_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("q")[2].alias("q75"),
         )
     )
+
+
+def marks_top_students(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` best students of each sirname by marks (ties by student id), with their rank.
+
+    Students without marks are left out; NULL sirname is a group of its own.  The top list is
+    computed per map task before the shuffle, so the largest sirname costs ``k`` rows per task.
+    """
+    df = _marks(spark, data_dir).where(F.col("marks").isNotNull())
+    top = top_per_group(df, ["sirname"], [F.desc("marks"), F.asc("student_id")], k)
+    return top.select("sirname", F.col("rank").cast("int"), "student_id", "name", "marks")
+
+
+MARKS_TOP_STUDENTS_SQL = """
+SELECT sirname, rank::INTEGER AS rank, student_id, name, marks
+FROM (SELECT *, row_number() OVER (PARTITION BY sirname ORDER BY marks DESC, student_id) AS rank
+      FROM exam_marks WHERE marks IS NOT NULL)
+WHERE rank <= 3
+""".strip()

@@ -54,6 +54,7 @@ CHECKED = [
     (marks.marks_grade_counts, marks.MARKS_GRADE_COUNTS_SQL),
     (marks.marks_distinct_names_by_sirname, marks.MARKS_DISTINCT_NAMES_BY_SIRNAME_SQL),
     (marks.marks_null_profile, marks.MARKS_NULL_PROFILE_SQL),
+    (marks.marks_top_students, marks.MARKS_TOP_STUDENTS_SQL),
     (order_text.order_text_typed_load, order_text.ORDER_TEXT_TYPED_LOAD_SQL),
     (order_text.order_text_status_counts, order_text.ORDER_TEXT_STATUS_COUNTS_SQL),
     (order_text.order_text_fields, order_text.ORDER_TEXT_FIELDS_SQL),
