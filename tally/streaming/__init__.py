@@ -10,6 +10,7 @@ from tally.streaming.order_log import (
     ORDER_LOG_SCHEMA,
     create_state_table,
     daily_counts,
+    late_rows_dropped,
     merge_latest_states,
     order_log_stream,
     read_states,
@@ -24,6 +25,7 @@ __all__ = [
     "ORDER_LOG_SCHEMA",
     "create_state_table",
     "daily_counts",
+    "late_rows_dropped",
     "landed_order_text",
     "merge_latest_states",
     "order_log_stream",

@@ -169,3 +169,16 @@ def start_daily_counts(
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start(target)
+
+
+def late_rows_dropped(query: StreamingQuery) -> int:
+    """Records a daily-count query has dropped as too late, from its recent progress reports.
+
+    Spark keeps a bounded number of recent reports (``spark.sql.streaming.numRecentProgressUpdates``);
+    call this after a run, or poll it, to follow the drops batch by batch.
+    """
+    dropped = 0
+    for progress in query.recentProgress:
+        for op in progress.stateOperators:
+            dropped += op.numRowsDroppedByWatermark
+    return dropped
