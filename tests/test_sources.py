@@ -237,3 +237,16 @@ def test_quarantine_only_writes_bad_lines(spark, out):
     quarantine_lines(parse_lines_strict(lines, ORDER_LINE_FIELDS), target)
     got = sorted(r.line for r in spark.read.parquet(target).collect())
     assert got == sorted([ORDER_LINES[1], ORDER_LINES[2], ORDER_LINES[3], ORDER_LINES[6]])
+
+
+def test_records_from_a_pandas_frame_and_nested_tuples(spark):
+    import pandas as pd
+
+    frame = pd.DataFrame({"n": ["Alice", "Bob"], "a": [1, 2]})
+    df = records_inferred(spark, frame, ["name", "age"])
+    assert df.columns == ["name", "age"] and sorted(tuple(r) for r in df.collect()) == [("Alice", 1), ("Bob", 2)]
+    # Made-up nested customer records: (id, (first, last), city).
+    nested = [(1, ("Ann", "Lee"), "Oslo"), (2, ("Bo", None), None)]
+    ddl = "customer_id long, fullname struct<firstname:string,lastname:string>, city string"
+    got = records_declared(spark, spark.sparkContext.parallelize(nested), ddl).orderBy("customer_id").collect()
+    assert got[0].fullname.firstname == "Ann" and got[1].fullname.lastname is None and got[1].city is None
