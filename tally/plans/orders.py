@@ -407,22 +407,29 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(df, "customer_id", min_share=0.01, max_error_share=0.001)
 
 
-def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders move between statuses: consecutive arrivals of an order, counted per move.
+def order_moves(log: DataFrame) -> DataFrame:
+    """Consecutive arrivals of each order: from_status, to_status, previous_at, loaded_at.
 
     Arrivals of an order are ordered by ``loaded_at``; exact repeats (same order and arrival
-    time) are not moves.  Statuses are compared as stored, NULL being a value.  One shuffle and
-    sort on order id feeds the window; the moves are then counted per (from, to) pair.
+    time) are not moves.  One shuffle and sort on order id feeds the window.
     """
-    df = _log(spark, data_dir).select("order_id", "loaded_at", "order_status")
     w = Window.partitionBy("order_id").orderBy("loaded_at")
-    moves = df.select(
+    return log.select(
         "order_id",
         F.lag("order_status").over(w).alias("from_status"),
         F.col("order_status").alias("to_status"),
         F.lag("loaded_at").over(w).alias("previous_at"),
         "loaded_at",
     ).where(F.col("previous_at") < F.col("loaded_at"))
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders move between statuses: consecutive arrivals of an order, counted per move.
+
+    Statuses are compared as stored, NULL being a value; the moves are counted per
+    (from, to) pair.
+    """
+    moves = order_moves(_log(spark, data_dir).select("order_id", "loaded_at", "order_status"))
     return moves.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders")
     )
@@ -464,3 +471,27 @@ s AS (SELECT DISTINCT customer_id, upper(trim(customer_state, ' ')) AS state FRO
 SELECT s.state, count(per.customer_id) AS customers, sum(per.n_rows)::BIGINT AS n_rows
 FROM per LEFT JOIN s ON per.customer_id = s.customer_id GROUP BY 1
 """.strip()
+
+
+def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders wait in each status: time from an arrival to the order's next arrival.
+
+    Per status left (as stored, NULL a value): ``moves`` out of it, and the mean and longest
+    wait in seconds.  An order's last status has no next arrival and counts no wait.
+    """
+    moves = order_moves(_log(spark, data_dir).select("order_id", "loaded_at", "order_status"))
+    wait = seconds_between(F.col("previous_at"), F.col("loaded_at"))
+    return moves.groupBy(F.col("from_status").alias("status")).agg(
+        F.count(F.lit(1)).alias("moves"), F.avg(wait).alias("avg_wait_s"), F.max(wait).alias("max_wait_s")
+    )
+
+
+ORDER_STATUS_DURATIONS_SQL = """
+WITH d AS (SELECT DISTINCT order_id, loaded_at, order_status FROM shop_orders),
+t AS (SELECT lag(order_status) OVER w AS status, lag(loaded_at) OVER w AS previous_at, loaded_at
+      FROM d WINDOW w AS (PARTITION BY order_id ORDER BY loaded_at))
+SELECT status, count(*) AS moves,
+       avg(date_diff('microsecond', previous_at, loaded_at) / 1e6)::DOUBLE AS avg_wait_s,
+       max(date_diff('microsecond', previous_at, loaded_at) / 1e6)::DOUBLE AS max_wait_s
+FROM t WHERE previous_at IS NOT NULL GROUP BY 1
+""".strip()

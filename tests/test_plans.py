@@ -36,6 +36,7 @@ CHECKED = [
     (orders.order_distinct_rows, orders.ORDER_DISTINCT_ROWS_SQL),
     (orders.order_latest_status, orders.ORDER_LATEST_STATUS_SQL),
     (orders.order_status_transitions, orders.ORDER_STATUS_TRANSITIONS_SQL),
+    (orders.order_status_durations, orders.ORDER_STATUS_DURATIONS_SQL),
     (orders.customer_state_orders, orders.CUSTOMER_STATE_ORDERS_SQL),
     (shoppers.shopper_zipcode_formats, shoppers.SHOPPER_ZIPCODE_FORMATS_SQL),
     (profiles.shopper_profile_mismatches, profiles.SHOPPER_PROFILE_MISMATCHES_SQL),
