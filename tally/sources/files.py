@@ -7,7 +7,8 @@ data team must be able to see what a load does to each value:
 * text is kept verbatim: no trimming, case folding or Unicode normalisation;
 * an empty unquoted CSV field is NULL, a quoted field may hold commas;
 * under a declared schema a field that does not parse as its type is NULL while the other fields
-  of its line are kept (Spark's PERMISSIVE mode with partial results).
+  of its line are kept (Spark's PERMISSIVE mode with partial results);
+* a JSON line that is not a whole JSON object gives an all-NULL row, never a partial one.
 """
 
 from __future__ import annotations
