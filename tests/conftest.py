@@ -35,8 +35,3 @@ def small_dir(data_root):
 def out(tmp_path):
     """A fresh output folder for one test."""
     return str(tmp_path)
-
-
-def rows(df, *order):
-    """Collected rows as plain tuples, sorted for comparison."""
-    return sorted((tuple(r) for r in df.collect()), key=repr)
