@@ -1,16 +1,15 @@
 """Current state, exact repeats and repeated keys of a change log.
 
 These are the operators of a change log: a record may arrive several times (exact repeats) or
-arrive again with new content (a newer version).  The latest version is picked by one shuffle
-and one sort on the key (a window over the key's versions), and "all copies identical" is a
-distinct count of whole rows per key, planned as two hash aggregations.
+arrive again with new content (a newer version).  Each is a grouped aggregation that combines
+map-side, so neither a hot key nor a storm of copies of one record lands on a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,30 +22,25 @@ def latest_per_key(
     """One row per ``key``: the row with the greatest ``version_col``, columns as in ``df``.
 
     With ``versions_name`` an ``int`` column counts the distinct versions seen for the key.
-    The rows are shuffled once on ``key`` and sorted once by (key, version, other columns);
-    two window passes over that order number the rows and versions, and the last row of each
-    key is kept.  Ties on the version are broken by the other columns, so the pick is
-    deterministic.  A key's rows are streamed through the window buffer, which spills.
+
+    The latest row is ``max`` over a struct that leads with the version (ties broken by the
+    other columns, so the pick is deterministic), and the version count a distinct count.  Both
+    combine map-side before any shuffle: copies of a row collapse in the first partial
+    aggregate, which shuffles on (key, version), and a key with many versions collapses to one
+    row per task before the shuffle on the key.  A key or a group of copies holding a large
+    share of the rows therefore never reaches one task whole.  Spark cannot keep a struct with
+    text fields in a hash-aggregation buffer, so these aggregates are sort-based.
     """
     others = [c for c in df.columns if c not in (key, version_col)]
-    ordered = Window.partitionBy(key).orderBy(
-        F.col(version_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others]
-    )
-    by_version = Window.partitionBy(key).orderBy(F.col(version_col).asc_nulls_first())
-    whole = Window.partitionBy(key)
-    ranked = df.select(
-        "*",
-        F.row_number().over(ordered).alias("__row"),
-        F.dense_rank().over(by_version).alias("__version"),
-    ).select(
-        "*",
-        F.count(F.lit(1)).over(whole).alias("__rows"),
-        F.max("__version").over(whole).alias("__versions"),
-    )
-    cols = [F.col(c) for c in df.columns]
+    latest = F.max(F.struct(F.col(version_col), *[F.col(c) for c in others])).alias("__latest")
+    aggs = [latest]
+    if versions_name:
+        aggs.append(F.count_distinct(version_col).cast("int").alias(versions_name))
+    grouped = df.groupBy(key).agg(*aggs)
+    cols = [F.col(key) if c == key else F.col(f"__latest.{c}").alias(c) for c in df.columns]
     if versions_name:
-        cols.append(F.col("__versions").cast("int").alias(versions_name))
-    return ranked.where(F.col("__row") == F.col("__rows")).select(*cols)
+        cols.append(F.col(versions_name))
+    return grouped.select(*cols)
 
 
 def distinct_with_copies(df: DataFrame, copies_name: str = "copies") -> DataFrame:
