@@ -411,10 +411,12 @@ def order_moves(log: DataFrame) -> DataFrame:
     """Consecutive arrivals of each order: from_status, to_status, previous_at, loaded_at.
 
     Arrivals of an order are ordered by ``loaded_at``; exact repeats (same order and arrival
-    time) are not moves.  One shuffle and sort on order id feeds the window.
+    time) are not moves, so they are collapsed first by a distinct that combines map-side: a
+    storm of copies of one arrival reaches the window as one row.  A shuffle and sort on order
+    id then feeds the window.
     """
     w = Window.partitionBy("order_id").orderBy("loaded_at")
-    return log.select(
+    return log.select("order_id", "loaded_at", "order_status").distinct().select(
         "order_id",
         F.lag("order_status").over(w).alias("from_status"),
         F.col("order_status").alias("to_status"),
