@@ -91,6 +91,13 @@ class LandedLines:
         )
 
 
+def landing_rows(parsed: DataFrame) -> DataFrame:
+    """A ``parse_lines_strict`` result as it is landed: typed fields for good lines, the text for
+    bad ones, and ``ok`` to partition by."""
+    fields = [c for c in parsed.columns if c not in ("line", "ok")]
+    return parsed.select(F.when(~F.col("ok"), F.col("line")).alias("line"), *fields, "ok")
+
+
 def quarantine_lines(parsed: DataFrame, path: str) -> None:
     """Write only the bad lines of a ``parse_lines_strict`` result (column ``line``) to ``path``.
 
@@ -107,10 +114,6 @@ def land_lines(parsed: DataFrame, path: str) -> LandedLines:
     error, never overwritten.
     """
     fields = [c for c in parsed.columns if c not in ("line", "ok")]
-    out = parsed.select(
-        F.when(~F.col("ok"), F.col("line")).alias("line"),
-        *fields,
-        "ok",
-    )
+    out = landing_rows(parsed)
     out.write.mode("errorifexists").partitionBy("ok").parquet(path)
     return LandedLines(path=path, fields=fields, schema=out.schema)

@@ -9,11 +9,10 @@ half-written or replayed batch.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.sources.files import parse_json_lines
-from tally.sources.delimited import ORDER_LINE_FIELDS, LandedLines, parse_lines_strict
+from tally.sources.delimited import ORDER_LINE_FIELDS, LandedLines, landing_rows, parse_lines_strict
 
 # The nested customer profile as declared.
 CUSTOMER_PROFILE_SCHEMA = (
@@ -42,12 +41,7 @@ def start_order_text_ingest(
     reads typed rows and the quarantine from it.
     """
     lines = _source(spark, max_files_per_trigger).text(inbox)
-    parsed = parse_lines_strict(lines, ORDER_LINE_FIELDS)
-    out = parsed.select(
-        F.when(~F.col("ok"), F.col("line")).alias("line"),
-        *[name for name, _ in ORDER_LINE_FIELDS],
-        "ok",
-    )
+    out = landing_rows(parse_lines_strict(lines, ORDER_LINE_FIELDS))
     writer = (
         out.writeStream.format("parquet")
         .partitionBy("ok")
