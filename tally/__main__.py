@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 
 def available_jobs() -> dict[str, Callable]:
-    """Every ``tally.plans`` function whose first two parameters are ``spark`` and ``data_dir``."""
+    """Every ``tally.plans`` function callable as ``job(spark, data_dir)``."""
     import tally.plans
 
     jobs = {}
@@ -26,7 +26,9 @@ def available_jobs() -> dict[str, Callable]:
         module = importlib.import_module(f"tally.plans.{info.name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+                params = list(inspect.signature(fn).parameters.values())
+                rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+                if [p.name for p in params[:2]] == ["spark", "data_dir"] and rest_optional:
                     jobs[name] = fn
     return jobs
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tally.functions import clean_code, exact_sum, format_label, seconds_between
 from tally.operators import (
@@ -342,7 +343,7 @@ def latest_order_states(df: DataFrame) -> DataFrame:
     return latest_per_key(df, "order_id", "loaded_at", versions_name="n_versions")
 
 
-def write_order_states(states: DataFrame, path: str) -> None:
+def write_order_states(states: DataFrame, path: str) -> StructType:
     """Write a current-state table, partitioned by order month.
 
     Only the months present in ``states`` are replaced (dynamic partition overwrite), so a
@@ -351,28 +352,33 @@ def write_order_states(states: DataFrame, path: str) -> None:
     The states come out of a shuffle on order id, so every task holds every month.  A rebalance
     on the month lets adaptive execution route each month to few tasks (splitting large months
     into advisory-sized pieces), so each month is written as a few well-sized files instead of
-    one small file per task.
+    one small file per task.  Returns the written schema, for reading the table back.
     """
+    out = states.withColumn("order_month", F.trunc(F.to_date("order_date"), "month"))
     (
-        states.withColumn("order_month", F.trunc(F.to_date("order_date"), "month"))
-        .hint("rebalance", "order_month")
+        out.hint("rebalance", "order_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")
         .parquet(path)
     )
+    return out.schema
 
 
-def read_order_states(spark: SparkSession, path: str) -> DataFrame:
-    """A current-state table written by ``write_order_states``, without its partition column."""
-    return spark.read.parquet(path).drop("order_month")
+def read_order_states(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A current-state table written by ``write_order_states``, without its partition column.
+
+    With the written ``schema`` an empty table (no partition folders yet) reads as zero rows.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).drop("order_month")
 
 
 def order_latest_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current state of each order (latest arrival per order id) and return it."""
     path = out_dir or fresh_dir(spark, "order_latest_status")
-    write_order_states(latest_order_states(_log(spark, data_dir)), path)
-    return read_order_states(spark, path)
+    schema = write_order_states(latest_order_states(_log(spark, data_dir)), path)
+    return read_order_states(spark, path, schema)
 
 
 ORDER_LATEST_STATUS_SQL = """

@@ -40,14 +40,19 @@ def land_residents(records: DataFrame, path: str) -> str:
     return path
 
 
+# The landing's schema, so an empty landing (no partition folders) reads back as zero rows.
+LANDED_RESIDENT_SCHEMA = "record_id bigint, name string, age int, city string, payload string, valid boolean"
+
+
 def landed_residents(spark: SparkSession, path: str) -> DataFrame:
     """Every bound record of a landing folder: record_id, name, age, city."""
-    return spark.read.parquet(path).select("record_id", "name", "age", "city")
+    return spark.read.schema(LANDED_RESIDENT_SCHEMA).parquet(path).select("record_id", "name", "age", "city")
 
 
 def resident_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined records of a landing folder with their payload text."""
-    return spark.read.parquet(path).where(~F.col("valid")).select("record_id", "payload")
+    landing = spark.read.schema(LANDED_RESIDENT_SCHEMA).parquet(path)
+    return landing.where(~F.col("valid")).select("record_id", "payload")
 
 
 def resident_records_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
