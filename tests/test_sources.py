@@ -250,3 +250,15 @@ def test_records_from_a_pandas_frame_and_nested_tuples(spark):
     ddl = "customer_id long, fullname struct<firstname:string,lastname:string>, city string"
     got = records_declared(spark, spark.sparkContext.parallelize(nested), ddl).orderBy("customer_id").collect()
     assert got[0].fullname.firstname == "Ann" and got[1].fullname.lastname is None and got[1].city is None
+
+
+def test_zero_padded_digits_infer_as_integers(spark, out):
+    write_lines(out, "a.csv", ["00420,x", "7,y"])
+    df = read_csv_headerless_inferred(spark, out, n_fields=2)
+    assert df.dtypes[0] == ("_c0", "int")
+    assert sorted(r._c0 for r in df.collect()) == [7, 420]
+
+
+def test_inferring_records_needs_values(spark):
+    with pytest.raises(Exception):
+        records_inferred(spark, spark.sparkContext.parallelize([]), ["id", "name"])
