@@ -17,16 +17,22 @@ def orphan_keys(
 ) -> DataFrame:
     """Per non-NULL fact key absent from the master table: ``key`` and the given measures.
 
-    Written as "aggregate per key, then keep keys the master lacks".  Catalyst may push the
-    anti join below the aggregate so it filters raw rows; the master's distinct keys are then
-    broadcast only when their measured size is under the broadcast threshold.  Otherwise both
-    sides are shuffled on the key, and adaptive execution splits the partition of a key that
-    holds a large share of the facts (skew join).
+    The facts are aggregated per key first (partial aggregation, so a key holding a large share
+    of the facts is one row per map task), and the master reduced to its distinct keys.  The two
+    are then matched with a left outer join and the unmatched keys kept.  Written as an anti
+    join, Catalyst would push the join below the aggregate and shuffle every raw fact row; the
+    outer join keeps both join inputs at one row per key.  Adaptive execution broadcasts the
+    master keys when it measures them small, and otherwise joins by shuffle.
     """
     per_key = (
         facts.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(*[m.alias(n) for n, m in measures.items()])
     )
-    known = master.select(F.col(master_key or key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return per_key.join(known, on=key, how="left_anti")
+    known = (
+        master.select(F.col(master_key or key).alias(key))
+        .where(F.col(key).isNotNull())
+        .distinct()
+        .withColumn("__known", F.lit(True))
+    )
+    return per_key.join(known, on=key, how="left").where(F.col("__known").isNull()).drop("__known")
