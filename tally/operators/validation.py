@@ -4,9 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.workspace import ensure_checkpoint_dir
+
+# Bytes one broadcast key costs in a hash relation, to turn the session's broadcast threshold
+# (in bytes) into a number of keys.
+BROADCAST_BYTES_PER_KEY = 64
+
+
+def broadcast_key_limit(spark: SparkSession) -> int:
+    """How many keys may be broadcast under ``spark.sql.autoBroadcastJoinThreshold`` (0 if off)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    digits = text.rstrip("b")
+    if not digits.lstrip("-").isdigit():
+        digits = "10485760"
+    return max(int(digits), 0) // BROADCAST_BYTES_PER_KEY
+
 
 def orphan_keys(
     facts: DataFrame,
@@ -17,22 +32,25 @@ def orphan_keys(
 ) -> DataFrame:
     """Per non-NULL fact key absent from the master table: ``key`` and the given measures.
 
-    The facts are aggregated per key first (partial aggregation, so a key holding a large share
-    of the facts is one row per map task), and the master reduced to its distinct keys.  The two
-    are then matched with a left outer join and the unmatched keys kept.  Written as an anti
-    join, Catalyst would push the join below the aggregate and shuffle every raw fact row; the
-    outer join keeps both join inputs at one row per key.  Adaptive execution broadcasts the
-    master keys when it measures them small, and otherwise joins by shuffle.
+    1. The missing keys are found from distinct keys only: the facts' keys (a partial
+       aggregate, so a hot key is one row per task) anti-joined with the master's.  Both join
+       sides are one row per key.
+    2. That set is checkpointed to the shared folder and counted.  When it fits the session's
+       broadcast threshold it is broadcast and the facts are filtered map-side, with no shuffle
+       of fact rows; otherwise the filter is a shuffled semi join.
+    3. Only the facts of missing keys are aggregated.
+
+    Missing keys are usually rare, so the facts are scanned twice but not shuffled whole.
     """
-    per_key = (
-        facts.where(F.col(key).isNotNull())
+    spark = facts.sparkSession
+    present = facts.where(F.col(key).isNotNull()).select(key).distinct()
+    known = master.select(F.col(master_key or key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    ensure_checkpoint_dir(spark)
+    missing = present.join(known, on=key, how="left_anti").checkpoint(eager=True)
+    if missing.count() <= broadcast_key_limit(spark):
+        missing = F.broadcast(missing)
+    return (
+        facts.join(missing, on=key, how="left_semi")
         .groupBy(key)
         .agg(*[m.alias(n) for n, m in measures.items()])
     )
-    known = (
-        master.select(F.col(master_key or key).alias(key))
-        .where(F.col(key).isNotNull())
-        .distinct()
-        .withColumn("__known", F.lit(True))
-    )
-    return per_key.join(known, on=key, how="left").where(F.col("__known").isNull()).drop("__known")
