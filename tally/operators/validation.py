@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,17 @@ BROADCAST_BYTES_PER_KEY = 64
 
 
 def broadcast_key_limit(spark: SparkSession) -> int:
-    """How many keys may be broadcast under ``spark.sql.autoBroadcastJoinThreshold`` (0 if off)."""
+    """How many keys may be broadcast under ``spark.sql.autoBroadcastJoinThreshold`` (0 if off).
+
+    The setting is a byte size, optionally with a unit (``10485760``, ``10m``, ``10MB``);
+    a negative value switches broadcasting off.
+    """
     text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
-    digits = text.rstrip("b")
-    if not digits.lstrip("-").isdigit():
-        digits = "10485760"
-    return max(int(digits), 0) // BROADCAST_BYTES_PER_KEY
+    match = re.fullmatch(r"(-?\d+)\s*([kmgt]?)b?", text)
+    if not match:
+        return 10485760 // BROADCAST_BYTES_PER_KEY
+    size = int(match.group(1)) * 1024 ** " kmgt".index(match.group(2) or " ")
+    return max(size, 0) // BROADCAST_BYTES_PER_KEY
 
 
 def orphan_keys(

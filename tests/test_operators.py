@@ -168,3 +168,27 @@ def test_approx_distinct_is_exact_for_small_groups(spark):
     df = spark.createDataFrame([(g, f"n{i}") for g in range(3) for i in range(40 * (g + 1))] * 2, "g int, n string")
     got = {r.g: r.est for r in df.groupBy("g").agg(approx_distinct("n").alias("est")).collect()}
     assert got == {0: 40.0, 1: 80.0, 2: 120.0}
+
+
+def test_broadcast_key_limit_reads_the_session_threshold(spark):
+    from tally.operators.validation import BROADCAST_BYTES_PER_KEY, broadcast_key_limit
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for setting, size in (("10485760", 10485760), ("10m", 10 << 20), ("2MB", 2 << 20), ("-1", 0)):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+            assert broadcast_key_limit(spark) == size // BROADCAST_BYTES_PER_KEY
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_orphans_without_broadcast_use_a_shuffled_filter(spark):
+    facts = spark.createDataFrame([(1, 10), (9, 12), (9, 13), (8, 14)], "customer_id long, order_id long")
+    master = spark.createDataFrame([(1,)], "customer_id long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        got = orphan_keys(facts, master, "customer_id", {"n_rows": F.count(F.lit(1))})
+        assert sorted(tuple(r) for r in got.collect()) == [(8, 1), (9, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
