@@ -45,8 +45,14 @@ def land_order_lines(lines: DataFrame, out_dir: str) -> LandedLines:
 
 
 def report_landing(spark: SparkSession, landed: LandedLines) -> tuple[int, int]:
-    """Log and return the good and bad line counts of a landed load (read from its output)."""
-    good, bad = landed.counts(spark).first()
+    """Log and return the good and bad line counts of a landed load.
+
+    Counts observed during the write are used when present; otherwise they are read back.
+    """
+    if landed.good_lines is not None and landed.bad_lines is not None:
+        good, bad = landed.good_lines, landed.bad_lines
+    else:
+        good, bad = landed.counts(spark).first()
     logger.info("order lines landed at %s: %d good, %d quarantined", landed.path, good, bad)
     return good, bad
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +69,9 @@ class LandedLines:
     path: str
     fields: list[str]
     schema: StructType
+    # Line counts observed while the load was written (None when read from an existing folder).
+    good_lines: int | None = None
+    bad_lines: int | None = None
 
     def _read(self, spark: SparkSession) -> DataFrame:
         # The declared schema lets an empty load (no partition folders) read back as zero rows.
@@ -110,10 +113,17 @@ def land_lines(parsed: DataFrame, path: str) -> LandedLines:
     """Write a ``parse_lines_strict`` result in one pass, partitioned into good and bad lines.
 
     Good rows keep their typed columns and drop the text; bad lines keep only the text.  One scan
-    of the source feeds both outputs.  ``path`` must be a new folder; an existing one is an
-    error, never overwritten.
+    of the source feeds both outputs, and the good and bad line counts are observed during the
+    same write.  ``path`` must be a new folder; an existing one is an error, never overwritten.
     """
     fields = [c for c in parsed.columns if c not in ("line", "ok")]
     out = landing_rows(parsed)
-    out.write.mode("errorifexists").partitionBy("ok").parquet(path)
-    return LandedLines(path=path, fields=fields, schema=out.schema)
+    seen = Observation("landed lines")
+    counted = out.observe(
+        seen, F.count_if(F.col("ok")).alias("good"), F.count_if(~F.col("ok")).alias("bad")
+    )
+    counted.write.mode("errorifexists").partitionBy("ok").parquet(path)
+    counts = seen.get
+    return LandedLines(
+        path=path, fields=fields, schema=out.schema, good_lines=counts["good"], bad_lines=counts["bad"]
+    )

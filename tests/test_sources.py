@@ -140,6 +140,7 @@ def test_strict_parse_and_landing(spark, out):
     bad = sorted(r.line for r in landed.quarantine(spark).collect())
     assert bad == sorted([ORDER_LINES[1], ORDER_LINES[2], ORDER_LINES[3], ORDER_LINES[6]])
     assert tuple(landed.counts(spark).first()) == (4, 4)
+    assert (landed.good_lines, landed.bad_lines) == (4, 4)
 
 
 def test_landing_with_no_rows_reads_back_empty(spark, out):
