@@ -74,7 +74,8 @@ def order_text_status_counts(spark: SparkSession, data_dir: str, quarantine_dir:
     (a second scan of the text is cheaper than landing and re-reading every good row).
     """
     parsed = parse_lines_strict(_lines(spark, data_dir), ORDER_LINE_FIELDS)
-    quarantine_lines(parsed, quarantine_dir or fresh_dir(spark, "order_text_quarantine"))
+    target = quarantine_dir or fresh_dir(spark, "order_text_quarantine")
+    logger.info("order lines quarantined at %s: %d", target, quarantine_lines(parsed, target))
     return parsed.where(F.col("ok")).groupBy("order_status").agg(
         F.count(F.lit(1)).alias("count"), F.count_distinct("customer_id").alias("customers")
     )

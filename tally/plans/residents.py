@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tally.plans.tables import RESIDENTS, load
 from tally.sources import bind_json_records, is_json_object, json_records_inferred
 from tally.workspace import fresh_dir
 
+logger = logging.getLogger(__name__)
+
 # The declared record schema; keys are matched by name, in any order.
 RESIDENT_SCHEMA = "name string, age int, city string"
 
@@ -36,7 +40,13 @@ def land_residents(records: DataFrame, path: str) -> str:
     under ``valid=false`` keep their payload text for inspection.  ``path`` must be a new
     folder; an existing one is an error, never overwritten.
     """
-    bind_residents(records).write.mode("errorifexists").partitionBy("valid").parquet(path)
+    seen = Observation("resident landing")
+    bound = bind_residents(records).observe(
+        seen, F.count(F.lit(1)).alias("records"), F.count_if(~F.col("valid")).alias("quarantined")
+    )
+    bound.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    counts = seen.get
+    logger.info("resident records landed at %s: %d, quarantined %d", path, counts["records"], counts["quarantined"])
     return path
 
 

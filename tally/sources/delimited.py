@@ -101,12 +101,16 @@ def landing_rows(parsed: DataFrame) -> DataFrame:
     return parsed.select(F.when(~F.col("ok"), F.col("line")).alias("line"), *fields, "ok")
 
 
-def quarantine_lines(parsed: DataFrame, path: str) -> None:
-    """Write only the bad lines of a ``parse_lines_strict`` result (column ``line``) to ``path``.
+def quarantine_lines(parsed: DataFrame, path: str) -> int:
+    """Write only the bad lines of a ``parse_lines_strict`` result (column ``line``) to ``path``
+    and return how many there were (observed during the write).
 
     For jobs that use the good rows directly instead of landing them; ``path`` must be new.
     """
-    parsed.where(~F.col("ok")).select("line").write.mode("errorifexists").parquet(path)
+    seen = Observation("quarantined lines")
+    bad = parsed.where(~F.col("ok")).select("line").observe(seen, F.count(F.lit(1)).alias("n"))
+    bad.write.mode("errorifexists").parquet(path)
+    return seen.get["n"]
 
 
 def land_lines(parsed: DataFrame, path: str) -> LandedLines:

@@ -235,7 +235,7 @@ def test_quarantine_only_writes_bad_lines(spark, out):
 
     lines = spark.createDataFrame([(v,) for v in ORDER_LINES], "value string")
     target = os.path.join(out, "q")
-    quarantine_lines(parse_lines_strict(lines, ORDER_LINE_FIELDS), target)
+    assert quarantine_lines(parse_lines_strict(lines, ORDER_LINE_FIELDS), target) == 4
     got = sorted(r.line for r in spark.read.parquet(target).collect())
     assert got == sorted([ORDER_LINES[1], ORDER_LINES[2], ORDER_LINES[3], ORDER_LINES[6]])
 
