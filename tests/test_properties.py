@@ -60,3 +60,59 @@ def test_literal_split_matches_python(spark, lines, sep):
     df = spark.createDataFrame([(x,) for x in lines], "v string")
     for r in df.select("v", split_literal(F.col("v"), sep).alias("parts")).collect():
         assert r.parts == r.v.split(sep)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.sampled_from(["a,b", "", "x,,y,", "q", ",", "a,b,c,d"]), min_size=1, max_size=30),
+       st.integers(1, 4))
+def test_fields_per_row_matches_python(spark, lines, chunk):
+    from collections import Counter
+
+    from tally.operators import fields_per_row
+
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    got = sorted(tuple(r) for r in fields_per_row(df, chunk=chunk).collect())
+    want = sorted(
+        (line, occ, pos, field)
+        for line, n in Counter(lines).items()
+        for occ in range(1, n + 1)
+        for pos, field in enumerate(line.split(","))
+    )
+    assert got == want
+
+
+# Change-log rows: (key, version, status) with repeats, NULL statuses and several versions per key.
+log_rows = st.lists(
+    st.tuples(st.integers(1, 6), st.integers(1, 5), st.sampled_from(["A", "B", None])),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(log_rows)
+def test_change_log_operators_match_python(spark, rows):
+    from collections import Counter, defaultdict
+
+    from tally.operators import distinct_with_copies, latest_per_key, repeated_keys
+
+    # Rows equal in (key, version) are copies, as in an arrival log: give each such pair one status.
+    status_of = {}
+    for k, v, s in rows:
+        status_of.setdefault((k, v), s)
+    rows = [(k, v, status_of[(k, v)]) for k, v, _ in rows]
+    df = spark.createDataFrame(rows, "k long, v long, s string")
+
+    by_key = defaultdict(list)
+    for r in rows:
+        by_key[r[0]].append(r)
+    want_latest = {k: (max(rs, key=lambda r: r[1]), len({r[1] for r in rs})) for k, rs in by_key.items()}
+    got_latest = {r.k: ((r.k, r.v, r.s), r.n) for r in latest_per_key(df, "k", "v", "n").collect()}
+    assert got_latest == want_latest
+
+    got_copies = {(r.k, r.v, r.s): r.copies for r in distinct_with_copies(df).collect()}
+    assert got_copies == dict(Counter(rows))
+
+    got_repeats = {r.k: (r.copies, r.identical) for r in repeated_keys(df, "k").collect()}
+    want_repeats = {k: (len(rs), len(set(rs)) == 1) for k, rs in by_key.items() if len(rs) > 1}
+    assert got_repeats == want_repeats
