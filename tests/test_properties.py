@@ -116,3 +116,49 @@ def test_change_log_operators_match_python(spark, rows):
     got_repeats = {r.k: (r.copies, r.identical) for r in repeated_keys(df, "k").collect()}
     want_repeats = {k: (len(rs), len(set(rs)) == 1) for k, rs in by_key.items() if len(rs) > 1}
     assert got_repeats == want_repeats
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 8)), st.integers(1, 20)), min_size=1, max_size=40),
+    st.lists(st.integers(1, 8), max_size=8),
+)
+def test_orphans_match_python(spark, facts, master):
+    from tally.operators import orphan_keys
+
+    f = spark.createDataFrame(facts, "customer_id long, order_id long")
+    m = spark.createDataFrame([(x,) for x in master], "customer_id long")
+    got = orphan_keys(f, m, "customer_id", {"n_rows": F.count(F.lit(1)), "n_orders": F.count_distinct("order_id")})
+    known = set(master)
+    want = {}
+    for c, o in facts:
+        if c is not None and c not in known:
+            n, orders = want.get(c, (0, set()))
+            want[c] = (n + 1, orders | {o})
+    assert sorted(tuple(r) for r in got.collect()) == sorted((c, n, len(o)) for c, (n, o) in want.items())
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["N", "S", None]), st.one_of(st.none(), st.integers(0, 5))),
+             min_size=1, max_size=40),
+    st.integers(1, 4),
+)
+def test_top_per_group_matches_python(spark, rows, k):
+    from collections import defaultdict
+
+    from tally.operators import top_per_group
+
+    data = [(i, g, m) for i, (g, m) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, g string, m int")
+    got = sorted(
+        (r.g or "", r.rank, r.id) for r in top_per_group(df, ["g"], [F.desc_nulls_last("m"), F.asc("id")], k).collect()
+    )
+    groups = defaultdict(list)
+    for i, g, m in data:
+        groups[g].append((i, m))
+    want = []
+    for g, members in groups.items():
+        ordered = sorted(members, key=lambda x: (x[1] is None, -(x[1] or 0), x[0]))
+        want += [(g or "", rank, i) for rank, (i, _) in enumerate(ordered[:k], start=1)]
+    assert got == sorted(want)
