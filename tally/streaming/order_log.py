@@ -67,7 +67,10 @@ def start_status_counts(
 
 def read_status_counts(spark: SparkSession, target: str) -> DataFrame:
     """Current rows per status from the change log: running counts only grow, so the latest
-    count of a status is its largest."""
+    count of a status is its largest.
+
+    A target belongs to one checkpoint: counting afresh (a new checkpoint) needs a new target.
+    """
     log = spark.read.schema("order_status string, count bigint, batch_id bigint").parquet(target)
     return log.groupBy("order_status").agg(F.max("count").alias("count"))
 
