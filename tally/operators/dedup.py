@@ -3,6 +3,7 @@
 These are the operators of a change log: a record may arrive several times (exact repeats) or
 arrive again with new content (a newer version).  Each is a grouped aggregation that combines
 map-side, so neither a hot key nor a storm of copies of one record lands on a single task.
+The repeat report compares whole rows only for the few keys that repeat.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.workspace import ensure_checkpoint_dir
+
 
 def latest_per_key(
     df: DataFrame,
@@ -52,14 +55,32 @@ def repeated_keys(df: DataFrame, key: str, columns: Sequence[str] | None = None)
     """Keys that occur on more than one row: ``copies`` and whether all their rows are equal.
 
     ``identical`` compares every column (or ``columns``) with NULL equal to NULL: a key's rows
-    are identical when they form a single distinct row.  Both aggregation stages are hash
-    aggregates (the distinct step shuffles on the key and the row together).
+    are identical when they form a single distinct row.
+
+    Repeated keys are usually few, so whole rows are compared only for them:
+
+    1. Rows are counted per key (a partial aggregate that shuffles keys only).
+    2. The repeated keys are checkpointed and counted, then broadcast when they fit the
+       session's broadcast threshold; otherwise they are matched by a shuffled semi join.
+    3. The distinct whole rows are counted for those keys' rows alone.
     """
+    from tally.operators.validation import broadcast_key_limit
+
+    spark = df.sparkSession
     cols = [c for c in (columns or df.columns) if c != key]
-    row = F.struct(*[F.col(c) for c in cols])
-    return (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("__variants"))
-        .where(F.col("copies") > 1)
-        .select(key, "copies", (F.col("__variants") == 1).alias("identical"))
+    ensure_checkpoint_dir(spark)
+    repeated = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).checkpoint(eager=True)
+    )
+    keys = repeated.select(F.col(key).alias("__key"))
+    if repeated.count() <= broadcast_key_limit(spark):
+        keys = F.broadcast(keys)
+    # Null-safe matching: a NULL key that repeats is reported like any other.
+    variants = (
+        df.join(keys, df[key].eqNullSafe(keys["__key"]), "left_semi")
+        .groupBy(F.col(key).alias("__key"))
+        .agg(F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("__variants"))
+    )
+    return repeated.join(variants, repeated[key].eqNullSafe(variants["__key"])).select(
+        repeated[key], "copies", (F.col("__variants") == 1).alias("identical")
     )

@@ -98,10 +98,11 @@ def test_latest_and_distinct(spark):
 
 
 def test_repeated_keys_compares_nulls_as_equal(spark):
-    rows = [(1, "x", None), (1, "x", None), (2, "y", "z"), (2, "y", None), (3, "q", "r")]
+    rows = [(1, "x", None), (1, "x", None), (2, "y", "z"), (2, "y", None), (3, "q", "r"),
+            (None, "n", None), (None, "n", None)]
     df = spark.createDataFrame(rows, "id long, a string, b string")
     got = {r.id: (r.copies, r.identical) for r in repeated_keys(df, "id").collect()}
-    assert got == {1: (2, True), 2: (2, False)}
+    assert got == {1: (2, True), 2: (2, False), None: (2, True)}
 
 
 def test_orphans(spark):
