@@ -8,7 +8,7 @@ none joins the log with itself or sorts it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ from tally.operators import (
     sum_where,
     table_profile,
 )
+from tally.operators.ordered import with_previous
 from tally.plans.tables import ORDER_LOG, SHOPPERS, load
 from tally.workspace import fresh_dir
 
@@ -418,15 +419,16 @@ def order_moves(log: DataFrame) -> DataFrame:
 
     Arrivals of an order are ordered by ``loaded_at``; exact repeats (same order and arrival
     time) are not moves, so they are collapsed first by a distinct that combines map-side: a
-    storm of copies of one arrival reaches the window as one row.  A shuffle and sort on order
-    id then feeds the window.
+    storm of copies of one arrival becomes one row.  The previous arrival of each order then
+    comes from ``with_previous``, which range-partitions by (order, arrival time) so that even
+    an order with an enormous history is spread over several tasks.
     """
-    w = Window.partitionBy("order_id").orderBy("loaded_at")
-    return log.select("order_id", "loaded_at", "order_status").distinct().select(
+    arrivals = log.select("order_id", "loaded_at", "order_status").distinct()
+    return with_previous(arrivals, "order_id", "loaded_at", ["order_status"]).select(
         "order_id",
-        F.lag("order_status").over(w).alias("from_status"),
+        F.col("previous_order_status").alias("from_status"),
         F.col("order_status").alias("to_status"),
-        F.lag("loaded_at").over(w).alias("previous_at"),
+        F.col("previous_loaded_at").alias("previous_at"),
         "loaded_at",
     ).where(F.col("previous_at") < F.col("loaded_at"))
 
