@@ -10,6 +10,7 @@ from tally.operators.aggregates import (
     sum_where,
 )
 from tally.operators.dedup import distinct_with_copies, latest_per_key, repeated_keys
+from tally.operators.ordered import with_previous
 from tally.operators.profile import table_profile
 from tally.operators.reshape import (
     equality_flag,
@@ -47,4 +48,5 @@ __all__ = [
     "sum_where",
     "table_profile",
     "top_per_group",
+    "with_previous",
 ]
