@@ -230,8 +230,8 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Lang
     return LanguageModel(dict(zip(zip(sums["lang"], sums["gram"], strict=True), sums["n"], strict=True)))
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred, score and spans of each whole text of ``docs`` (doc_id, text).
+def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``columns`` of ``docs`` with lang_pred, score and spans of each whole text.
 
     ``score`` is the share of the text's letters in spans of the predicted language, counting only
     scripts that a learned language uses.  A text that is NULL or has no letters is ``und`` with score
@@ -248,14 +248,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if held > WORDS_AT_A_TIME or stop == len(texts):
                     found += label_texts(shared.value, texts[start:stop])
                     start, held = stop, 0
-            columns = [pa.array([row[name] for row in found], kind) for name, kind in kinds.items()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", *kinds])
+            results = [pa.array([row[name] for row in found], kind) for name, kind in kinds.items()]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), *results], names=[*columns, *kinds])
 
     span = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("end_word", pa.int64())])
     kinds = {"lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(span)}
     span_type = T.StructType().add("lang", "string").add("first_word", "long").add("end_word", "long")
-    schema = T.StructType([docs.schema["doc_id"]]).add("lang_pred", "string").add("score", "double")
-    return docs.select("doc_id", "text").mapInArrow(label, schema.add("spans", T.ArrayType(span_type)))
+    schema = T.StructType([docs.schema[name] for name in columns]).add("lang_pred", "string").add("score", "double")
+    return docs.select(*columns, "text").mapInArrow(label, schema.add("spans", T.ArrayType(span_type)))
 
 
 def held_out() -> F.Column:
@@ -263,11 +263,15 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def predicted(docs: DataFrame) -> DataFrame:
-    """Learn from the labelled documents of ``docs`` that are not held out, and label all of them."""
-    return identify(docs, learn_languages(docs.where(~held_out()))).withColumn("held_out", held_out())
+def with_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """The documents of ``docs`` that have letters and one language in at least ``min_score`` of them."""
+    model = learn_languages(docs.where(~held_out()))
+    found = identify(docs.select(F.struct("*").alias("row"), "text"), model, columns=("row",))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row.*")
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the language of every stored document."""
-    return predicted(documents(spark, data_dir)).select("doc_id", "held_out", "lang_pred", "score", "spans")
+    """Learn from the stored documents that are not held out, and predict the language of all of them."""
+    docs = documents(spark, data_dir)
+    found = identify(docs, learn_languages(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")

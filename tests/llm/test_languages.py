@@ -4,7 +4,15 @@ import random
 import numpy as np
 import pytest
 
-from tally.llm.languages import LanguageModel, best_path, identify, label_texts, learn_languages, predict_languages
+from tally.llm.languages import (
+    LanguageModel,
+    best_path,
+    identify,
+    label_texts,
+    learn_languages,
+    predict_languages,
+    with_known_language,
+)
 
 # short texts made up for the test
 TEXTS = {
@@ -77,3 +85,12 @@ def test_words_are_scored_alike_after_forgetting(monkeypatch):
     first = label_texts(model, ["x x y y y", "y"])
     monkeypatch.setattr("tally.llm.languages.MAX_WORDS", 1)
     assert label_texts(model, ["x x y y y", "y"]) == first
+
+
+def test_documents_without_a_language_go(spark):
+    ids = [0, 1]  # none of them held out
+    rows = [(i, text, lang, 0) for i, (lang, text) in zip(ids, TEXTS.items(), strict=True)]
+    rows += [(8, None, "fr", 1), (9, "漢字 12", None, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
+    kept = with_known_language(docs)
+    assert kept.schema.names == docs.columns and sorted(r.doc_id for r in kept.collect()) == ids
