@@ -88,7 +88,7 @@ def test_words_are_scored_alike_after_forgetting(monkeypatch):
 
 
 def test_documents_without_a_language_go(spark):
-    ids = [0, 1]  # none of them held out
+    ids = [0, 1, 7]  # none of them held out
     rows = [(i, text, lang, 0) for i, (lang, text) in zip(ids, TEXTS.items(), strict=True)]
     rows += [(8, None, "fr", 1), (9, "漢字 12", None, 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
