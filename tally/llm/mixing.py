@@ -21,7 +21,7 @@ MIX_SHARE = 1.5
 MAX_EPOCHS = 2
 
 #: Documents in a range of a source's order, on average.
-RANGE_DOCS = 20_000
+RANGE_DOCS = 4_000
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
