@@ -1,83 +1,38 @@
-"""The previous row of each key, in key order, without sending a whole key to one task.
+"""The previous row of each key, in order, without sending a whole key to one task.
 
-A window ``lag`` over ``partitionBy(key)`` puts every row of a key on one task.  Here the rows are
-range-partitioned by (key, order) instead: the sampled boundaries cut even a key that holds a
-large share of the rows into several ranges, each sorted on its own task.  Each task finds the
-previous row inside its range (vectorised, in Arrow batches); the first row of a range takes its
-previous row from the last row of the nearest non-empty earlier range, looked up in a table
-that has one row per range.
+A window over a key alone puts all of its rows on one task.  Here rows are windowed by key and
+period, and only the first row of a period looks further back: to the last row of the key's
+previous period, from a table with one row per key and period.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
-
-PART = "__range"
-FIRST = "__first_in_range"
-
-
-def _previous_in_range(key: str, order: str, carry: Sequence[str], out_names: Sequence[str]):
-    def run(batches: Iterator) -> Iterator:
-        last = None  # the previous batch's last row in this range
-        first = True
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            shifted = pdf[[key, order, *carry]].shift(1)
-            if last is not None:
-                shifted.iloc[0] = last
-            same = pdf[key].eq(shifted[key]) & pdf[key].notna()
-            out = pdf.copy()
-            for c in (order, *carry):
-                out[f"previous_{c}"] = shifted[c].where(same, None)
-            out[FIRST] = False
-            if first:
-                out.iloc[0, out.columns.get_loc(FIRST)] = True
-                first = False
-            last = pdf[[key, order, *carry]].iloc[-1]
-            yield out[list(out_names)]
-
-    return run
 
 
 def with_previous(
-    df: DataFrame, key: str, order: str, carry: Sequence[str] = (), partitions: int | None = None
+    df: DataFrame, key: str, order: str, carry: Sequence[str] = (), period: Column | None = None
 ) -> DataFrame:
     """``df``'s ``key``, ``order`` and ``carry`` columns with the previous row of the same key.
 
     Adds ``previous_<order>`` and ``previous_<c>`` for each carried column, NULL on a key's first
-    row (and on rows with a NULL key).  Rows tied on (key, order) are taken in the order of the
-    carried columns.
+    row and on rows with a NULL key.  Rows tied on (key, order) are taken in the order of the
+    carried columns.  ``period`` must rise with ``order`` and cut a long history into parts that a
+    task can sort; by default it is the day of ``order``.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [key, order, *carry]
-    ranged = (
-        df.select(*cols)
-        .repartitionByRange(n, key, order, *carry)
-        .sortWithinPartitions(key, order, *carry)
-        .withColumn(PART, F.spark_partition_id())
+    cells = [order, *carry]
+    rows = df.select(key, *cells, (F.to_date(order) if period is None else period).alias("__period"))
+    row = F.struct(*cells)
+    within = Window.partitionBy(key, "__period").orderBy(*cells)
+    lasts = rows.where(F.col(key).isNotNull()).groupBy(key, "__period").agg(F.max(row).alias("__last"))
+    earlier = lasts.select(
+        key, "__period", F.lag("__last").over(Window.partitionBy(key).orderBy("__period")).alias("__earlier")
     )
-    fields = {f.name: f for f in ranged.schema.fields}
-    previous = [StructField(f"previous_{c}", fields[c].dataType, True) for c in (order, *carry)]
-    out_schema = StructType([*ranged.schema.fields, *previous, StructField(FIRST, BooleanType(), False)])
-    local = ranged.mapInPandas(_previous_in_range(key, order, carry, out_schema.names), out_schema)
-
-    # The last row of every non-empty range (one row per range), and for each range the last
-    # row of the nearest earlier one.  Bounded by the number of ranges, so it is broadcast.
-    tails = ranged.groupBy(PART).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("tail"))
-    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = tails.select(PART, F.last("tail", ignorenulls=True).over(before).alias("prior"))
-
-    firsts = local.where(F.col(FIRST)).join(F.broadcast(carried_in), on=PART, how="left")
-    joined = F.col(f"prior.{key}") == F.col(key)
-    fixed = firsts.select(
-        *[F.col(c) for c in cols],
-        *[F.when(joined, F.col(f"prior.{c}")).alias(f"previous_{c}") for c in (order, *carry)],
+    found = rows.withColumn("__previous", F.lag(row).over(within)).join(earlier, [key, "__period"], "left")
+    previous = F.when(F.col(key).isNotNull(), F.coalesce("__previous", "__earlier"))
+    return found.withColumn("__previous", previous).select(
+        key, *cells, *[F.col("__previous")[c].alias(f"previous_{c}") for c in cells]
     )
-    rest = local.where(~F.col(FIRST)).select(*cols, *[f"previous_{c}" for c in (order, *carry)])
-    return rest.unionByName(fixed)

@@ -420,8 +420,8 @@ def order_moves(log: DataFrame) -> DataFrame:
     Arrivals of an order are ordered by ``loaded_at``; exact repeats (same order and arrival
     time) are not moves, so they are collapsed first by a distinct that combines map-side: a
     storm of copies of one arrival becomes one row.  The previous arrival of each order then
-    comes from ``with_previous``, which range-partitions by (order, arrival time) so that even
-    an order with an enormous history is spread over several tasks.
+    comes from ``with_previous``, which works day by day so that even an order with an enormous
+    history is spread over several tasks.
     """
     arrivals = log.select("order_id", "loaded_at", "order_status").distinct()
     return with_previous(arrivals, "order_id", "loaded_at", ["order_status"]).select(

@@ -24,12 +24,12 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def bind_residents(records: DataFrame) -> DataFrame:
     """record_id and the declared fields, plus ``valid`` (payload is a JSON object) and the payload."""
     valid = is_json_object("payload")
-    bound = bind_json_records("payload", RESIDENT_SCHEMA)
-    return records.select(
+    bound = F.when(valid, bind_json_records("payload", RESIDENT_SCHEMA))
+    return records.select("record_id", "payload", valid.alias("valid"), bound.alias("bound")).select(
         "record_id",
-        *[F.when(valid, bound[f]).alias(f) for f in ("name", "age", "city")],
-        valid.alias("valid"),
-        F.when(~valid, F.col("payload")).alias("payload"),
+        *[F.col("bound")[f].alias(f) for f in ("name", "age", "city")],
+        "valid",
+        F.when(~F.col("valid"), F.col("payload")).alias("payload"),
     )
 
 

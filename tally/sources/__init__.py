@@ -10,6 +10,7 @@ from tally.sources.delimited import (
 from tally.sources.files import (
     read_csv_declared,
     read_csv_with_header,
+    parse_json_lines,
     read_json_lines,
     read_text_lines,
 )

@@ -96,14 +96,12 @@ def parse_json_lines(lines: DataFrame, schema: StructType | str, line_col: str =
     Keys are matched by exact name and extra keys are ignored; a missing key or JSON null is
     NULL, a missing inner key a NULL inner field.  A value of the wrong JSON type is NULL with
     the rest of its line kept.  A line that is not a complete JSON object (for instance one cut
-    short) gives an all-NULL row: fields read before the break are not kept.  Blank lines give
-    no row.
+    short) gives an all-NULL row, as does a blank line: fields read before a break are not kept.
     """
     fields = declared_struct(lines.sparkSession, schema)
     text = F.col(line_col)
-    parsed = F.from_json(text, fields, {"mode": "PERMISSIVE"})
-    valid = is_json_object(text)
-    return lines.where(F.trim(text) != "").select(*[F.when(valid, parsed[f.name]).alias(f.name) for f in fields.fields])
+    parsed = F.when(is_json_object(text), F.from_json(text, fields, {"mode": "PERMISSIVE"}))
+    return lines.select(parsed.alias("parsed")).select(*[F.col("parsed")[f.name].alias(f.name) for f in fields.fields])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

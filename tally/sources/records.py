@@ -16,10 +16,11 @@ from pyspark.sql.types import AtomicType, DataType, StructType
 def records_inferred(spark: SparkSession, records: RDD, names: list[str]) -> DataFrame:
     """Positional records with the given column names; types inferred from the values.
 
-    Python ``int`` becomes ``bigint``, ``str`` becomes ``string``; NULLs stay NULL.  A column
-    whose sampled values are all NULL cannot be typed and is an error.
+    Python ``int`` becomes ``bigint``, ``str`` becomes ``string``; NULLs stay NULL.  Types follow from
+    all records: numbers beside text are text, integers beside fractions are an error, and so is a
+    column of NULLs only.
     """
-    return spark.createDataFrame(records, list(names))
+    return spark.createDataFrame(records, list(names), samplingRatio=1.0)
 
 
 def records_declared(spark: SparkSession, records: RDD | list, schema: StructType | str) -> DataFrame:
@@ -49,11 +50,12 @@ def records_keyed(spark: SparkSession, records: RDD | list, schema: StructType |
     """Dict records bound by key.
 
     With a declared schema the columns follow the schema: a missing key is NULL and an extra key
-    is dropped.  Without one the columns are the records' keys in alphabetical order, with types
-    inferred from the values; a dict holding lists gives one row of array cells.
+    is dropped.  Without one the columns are the keys of all records in alphabetical order, with
+    types inferred from all values; a dict holding lists gives one row of array cells.
     """
     if schema is None:
-        return spark.createDataFrame(records)
+        inferred = spark.createDataFrame(records, samplingRatio=1.0)
+        return inferred.select(*[F.col(f"`{name}`") for name in sorted(inferred.columns)])
     return spark.createDataFrame(records, schema, verifySchema=True)
 
 
@@ -68,13 +70,14 @@ def _atomic_type(spark: SparkSession, ddl: str) -> DataType:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a JSON object, false when it is not (or is cut short).
+    """True when the text is one whole JSON object, with nothing but white space around it.
 
-    ``json_object_keys`` walks the whole object (nested values are skipped, not built), so it
-    fails on text cut short anywhere inside the object and is cheaper than a full parse.
+    As the only element of an array it must end where the array does, so text that is cut short
+    or goes on after the object fails.  Its values are skipped, not built.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(alone & c.rlike(r"\A\s*\{") & c.rlike(r"\}\s*\z"), F.lit(False))
 
 
 def bind_json_records(payload: Column | str, schema: StructType | str) -> Column:
@@ -100,13 +103,9 @@ def infer_json_record_columns(df: DataFrame, payload: str) -> list[tuple[str, st
         .select(F.explode(fields))
         .select("key", F.schema_of_variant(F.col("value")).alias("t"))
         .groupBy("key")
-        .agg(F.collect_set("t").alias("types"))
+        .agg(F.bool_and(F.when(F.col("t") != "VOID", F.col("t") == "BIGINT")).alias("integers"))
     )
-    columns = []
-    for row in entries.collect():
-        kinds = set(row["types"]) - {"VOID"}
-        columns.append((row["key"], "bigint" if kinds and kinds <= {"BIGINT"} else "string"))
-    return sorted(columns)
+    return sorted((row["key"], "bigint" if row["integers"] else "string") for row in entries.collect())
 
 
 def json_records_inferred(df: DataFrame, payload: str, keep: list[str]) -> DataFrame:

@@ -8,11 +8,10 @@ from tally.streaming.ingest import (
 )
 from tally.streaming.order_log import (
     ORDER_LOG_SCHEMA,
-    create_state_table,
-    daily_counts,
-    late_rows_dropped,
     merge_latest_states,
     order_log_stream,
+    read_daily_counts,
+    read_late_counts,
     read_states,
     read_status_counts,
     start_daily_counts,
@@ -23,12 +22,11 @@ from tally.streaming.order_log import (
 __all__ = [
     "CUSTOMER_PROFILE_SCHEMA",
     "ORDER_LOG_SCHEMA",
-    "create_state_table",
-    "daily_counts",
-    "late_rows_dropped",
     "landed_order_text",
     "merge_latest_states",
     "order_log_stream",
+    "read_daily_counts",
+    "read_late_counts",
     "read_states",
     "read_status_counts",
     "start_daily_counts",

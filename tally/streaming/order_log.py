@@ -6,20 +6,20 @@ its progress in a checkpoint folder, so a stopped job resumes where it left off.
 
 * ``start_status_counts``  - running rows per status, republished after every batch.
 * ``start_latest_states``  - upsert of every batch into a current-state table keyed by order id.
-* ``start_daily_counts``   - rows per order day, each day emitted once when the watermark
-  (the latest order time seen minus a lateness allowance) has passed its end.  A record is
-  dropped when its day had already been closed by the watermark the previous micro-batch
-  used, so records arriving within the allowance are always counted.
+* ``start_daily_counts``   - rows per order day.  A record is late when it arrives after its day's
+  end plus an allowance; that follows from the record alone, so batching changes no count.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators import latest_per_key
-from tally.workspace import ensure_checkpoint_dir
+from tally.streaming.versions import new_version, publish, read_current
 
 ORDER_LOG_SCHEMA = (
     "order_id bigint, order_date timestamp_ntz, customer_id bigint, order_status string, "
@@ -47,141 +47,133 @@ def start_status_counts(
 ) -> StreamingQuery:
     """Keep rows-per-status over everything read so far.
 
-    The counts live in the streaming state store (one row per status).  After each batch the
-    statuses whose count changed are appended to ``target`` with the batch id, so ``target`` is
-    a change log that is never rewritten; ``read_status_counts`` gives the current counts.  A
-    batch replayed after a restart appends the same counts again, which changes no result.
+    The counts live in the streaming state store (one row per status).  After each batch they become
+    the current version of the table at ``target``, one row per status; ``read_status_counts`` reads
+    it.  A batch replayed after a restart publishes the same counts again.
     """
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target)
-
-    counts = stream.groupBy("order_status").count()
     writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(publish)
+        stream.groupBy("order_status")
+        .count()
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: publish(batch, target, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()
 
 
 def read_status_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Current rows per status from the change log: running counts only grow, so the latest
-    count of a status is its largest.
-
-    A target belongs to one checkpoint: counting afresh (a new checkpoint) needs a new target.
-    """
-    log = spark.read.schema("order_status string, count bigint, batch_id bigint").parquet(target)
-    return log.groupBy("order_status").agg(F.max("count").alias("count"))
+    """Current rows per status.  A target belongs to one checkpoint."""
+    return read_current(spark, target, "order_status string, count bigint")
 
 
 # --- current state per order -------------------------------------------------------------------
 
+MONTHS_SCHEMA = "order_month date, folder string"
+
+
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("order_month", F.trunc(F.to_date("order_date"), "month"))
 
 
-def merge_latest_states(batch: DataFrame, target: str) -> None:
+def _read_months(spark: SparkSession, folders: dict) -> DataFrame:
+    """The stored states of the given months, each from the folder that holds its current copy."""
+    parts = [
+        spark.read.schema(STATE_SCHEMA)
+        .parquet(folder)
+        .where(F.col("order_month").isin([month for month, held in folders.items() if held == folder]))
+        for folder in sorted(set(folders.values()))
+    ]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], STATE_SCHEMA))
+
+
+def merge_latest_states(batch: DataFrame, target: str, batch_id: int) -> None:
     """Merge one batch into the current-state table at ``target``.
 
-    The table is partitioned by order month and an order's records share its month, so only
-    the months present in the batch are read, merged (latest ``loaded_at`` wins) and replaced.
-    A stored row is replaced only by a strictly newer arrival, which makes replaying a batch
-    a no-op.
+    An order keeps its order date, so its records share an order month, and only the months present
+    in the batch are read and merged (latest ``loaded_at`` wins).  The merged months go to a new
+    folder; a small table of where each month lies then makes them current.  A batch merges with
+    what was current before it, so one that stopped half-way or is replayed gives the same table.
     """
     spark = batch.sparkSession
-    fresh = _with_month(latest_per_key(batch, "order_id", "loaded_at"))
+    fresh = _with_month(batch)
     # A batch spans a bounded set of calendar months: this list is small whatever the data size.
     months = [r[0] for r in fresh.select("order_month").distinct().collect()]
     if not months:
         return
-    stored = spark.read.schema(STATE_SCHEMA).parquet(target).where(F.col("order_month").isin(months))
-    merged = latest_per_key(stored.unionByName(fresh), "order_id", "loaded_at")
-    # Materialise the merge in the checkpoint folder before the months it read are replaced.
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    folders = dict(map(tuple, read_current(spark, f"{target}/months", MONTHS_SCHEMA, before=batch_id).collect()))
+    stored = _read_months(spark, {month: folders[month] for month in months if month in folders})
+    merged = new_version(f"{target}/states", batch_id)
     (
-        merged.hint("rebalance", "order_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_month")
-        .parquet(target)
+        latest_per_key(stored.unionByName(fresh), "order_id", "loaded_at")
+        .hint("rebalance", "order_month")
+        .write.partitionBy("order_month")
+        .parquet(merged)
     )
-
-
-def create_state_table(spark: SparkSession, target: str) -> None:
-    """Create the empty current-state table if it does not exist yet."""
-    spark.createDataFrame([], STATE_SCHEMA).write.mode("ignore").partitionBy("order_month").parquet(target)
+    folders |= dict.fromkeys(months, merged)
+    publish(spark.createDataFrame(list(folders.items()), MONTHS_SCHEMA), f"{target}/months", batch_id)
 
 
 def read_states(spark: SparkSession, target: str) -> DataFrame:
     """The current-state table without its partition column."""
-    return spark.read.schema(STATE_SCHEMA).parquet(target).drop("order_month")
+    folders = dict(map(tuple, read_current(spark, f"{target}/months", MONTHS_SCHEMA).collect()))
+    return _read_months(spark, folders).drop("order_month")
 
 
 def start_latest_states(
     stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Upsert each arriving batch into the current-state table at ``target``."""
-    create_state_table(stream.sparkSession, target)
-    writer = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: merge_latest_states(batch, target))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: merge_latest_states(batch, target, batch_id)
+    ).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 # --- finalised daily counts --------------------------------------------------------------------
 
-DAY_MICROS = 86_400_000_000
-
-
-def daily_counts(stream: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Rows per order day with a watermark on order time; late rows for closed days are dropped.
-
-    Order times are wall-clock times (timestamp_ntz).  Watermarks need an instant, so each
-    order time is mapped to the instant with the same wall clock in UTC; days then begin at
-    wall-clock midnight whatever the session time zone.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    event_time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("order_date")))
-    return (
-        stream.withColumn("event_time", event_time)
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(
-            F.date_from_unix_date(F.floor(F.unix_micros(F.col("w.start")) / DAY_MICROS).cast("int")).alias("day"),
-            "n_rows",
-        )
-    )
+DAILY_SCHEMA = "day date, n_rows bigint, n_late bigint, closed boolean"
 
 
 def start_daily_counts(
     stream: DataFrame,
     target: str,
     checkpoint: str,
-    lateness: str = "2 days",
+    allowance_days: int = 2,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each day's count to ``target`` once the watermark passes the day's end."""
+    """Count rows per order day, without records that come too late, in the table at ``target``.
+
+    A day closes ``allowance_days`` after its end.  A record that arrives at or after that moment is
+    late: it is counted in ``n_late`` and never in ``n_rows``.  A day is ``closed``, and its count
+    final, once any record has arrived after that moment.  The state is one row per day.
+    """
+    day = F.to_date("order_date")
+    closes = F.date_add(day, allowance_days + 1).cast("timestamp_ntz")
+    on_time = F.col("loaded_at") < closes
+    counts = stream.groupBy(day.alias("day")).agg(
+        F.count_if(on_time).alias("n_rows"), F.count_if(~on_time).alias("n_late"), F.max("loaded_at").alias("latest")
+    )
+
+    def close_days(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.max("latest")).first()[0]
+        closed = F.date_add("day", allowance_days + 1).cast("timestamp_ntz") <= F.lit(latest).cast("timestamp_ntz")
+        publish(batch.select("day", "n_rows", "n_late", closed.alias("closed")), target, batch_id)
+
     writer = (
-        daily_counts(stream, lateness)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
+        counts.writeStream.outputMode("complete").foreachBatch(close_days).option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start(target)
+    return _trigger(writer, available_now).start()
 
 
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """Records a daily-count query has dropped as too late, from its recent progress reports.
+def read_daily_counts(spark: SparkSession, target: str, at_end: bool = False) -> DataFrame:
+    """Days with records that count: day, n_rows.
 
-    Spark keeps a bounded number of recent reports (``spark.sql.streaming.numRecentProgressUpdates``);
-    call this after a run, or poll it, to follow the drops batch by batch.
+    Only closed days, whose counts are final, unless the log has come to its end.
     """
-    dropped = 0
-    for progress in query.recentProgress:
-        for op in progress.stateOperators:
-            dropped += op.numRowsDroppedByWatermark
-    return dropped
+    days = read_current(spark, target, DAILY_SCHEMA).where("n_rows > 0")
+    return (days if at_end else days.where("closed")).select("day", "n_rows")
+
+
+def read_late_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Days with records that came too late: day, n_late."""
+    return read_current(spark, target, DAILY_SCHEMA).where("n_late > 0").select("day", "n_late")

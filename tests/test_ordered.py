@@ -1,9 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tally.operators.ordered import PART, with_previous
+from tally.operators.ordered import with_previous
 
 T0 = dt.datetime(2022, 1, 1)
 
@@ -17,24 +18,32 @@ def window_previous(df, key, order, carry):
     )
 
 
-def test_previous_rows_match_a_window_lag(spark):
-    # Made-up arrivals: a few orders, NULL statuses, ties broken by status.
-    rows = [(k % 5, T0 + dt.timedelta(minutes=(k * 7) % 50), [None, "A", "B"][k % 3]) for k in range(300)]
-    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, s string").distinct()
-    got = with_previous(df, "k", "t", ["s"], partitions=9)
-    want = window_previous(df, "k", "t", ["s"])
+def same_rows(got, want):
     assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))
 
 
-def test_a_hot_key_is_split_over_several_ranges(spark):
-    # One made-up order holds half of the rows.
-    hot = [(1, T0 + dt.timedelta(seconds=i), "S") for i in range(4000)]
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_previous_rows_match_a_window_lag(spark, reuse):
+    # Made-up arrivals: a few neighbouring large ids, NULL statuses, ties broken by status.
+    rows = [(2**53 + k % 5, T0 + dt.timedelta(hours=(k * 7) % 500), [None, "A", "B"][k % 3], 2**60 + k) for k in range(300)]
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, s string, n long").distinct()
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        same_rows(with_previous(df, "k", "t", ["s", "n"]), window_previous(df, "k", "t", ["s", "n"]))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_a_hot_key_is_split_by_period(spark):
+    # One made-up order holds half of the rows, over many days.
+    hot = [(1, T0 + dt.timedelta(minutes=10 * i), "S") for i in range(4000)]
     cold = [(k, T0 + dt.timedelta(seconds=k), "C") for k in range(2, 4002)]
     df = spark.createDataFrame(hot + cold, "k long, t timestamp_ntz, s string")
-    ranged = df.repartitionByRange(8, "k", "t", "s").withColumn(PART, F.spark_partition_id())
-    assert ranged.where("k = 1").select(PART).distinct().count() > 1
-    got = with_previous(df, "k", "t", ["s"], partitions=8)
-    want = window_previous(df, "k", "t", ["s"])
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
-    assert want.select(*got.columns).exceptAll(got).count() == 0
+    got = with_previous(df, "k", "t", ["s"])
+    same_rows(got, window_previous(df, "k", "t", ["s"]))
     assert got.where("k = 1 AND previous_t IS NULL").count() == 1
+
+
+def test_rows_without_a_key_have_no_previous_row(spark):
+    df = spark.createDataFrame([(None, T0), (None, T0 + dt.timedelta(hours=1))], "k long, t timestamp_ntz")
+    assert [r.previous_t for r in with_previous(df, "k", "t").collect()] == [None, None]

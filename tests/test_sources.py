@@ -11,10 +11,12 @@ from tally.sources import (
     read_csv_declared,
     read_csv_headerless_inferred,
     read_csv_with_header,
+    parse_json_lines,
     read_json_lines,
     read_text_lines,
     records_declared,
     records_inferred,
+    records_keyed,
     records_scalar,
 )
 from tally.sources.records import bind_json_records, is_json_object, json_records_inferred
@@ -263,3 +265,24 @@ def test_zero_padded_digits_infer_as_integers(spark, out):
 def test_inferring_records_needs_values(spark):
     with pytest.raises(Exception):
         records_inferred(spark, spark.sparkContext.parallelize([]), ["id", "name"])
+
+
+def test_record_types_and_keys_follow_from_all_records(spark):
+    late = spark.sparkContext.parallelize([(i, None) for i in range(150)] + [(150, 7)], 3)
+    rows = records_inferred(spark, late, ["id", "marks"])
+    assert rows.dtypes == [("id", "bigint"), ("marks", "bigint")] and rows.where("marks = 7").count() == 1
+    mixed = records_inferred(spark, spark.sparkContext.parallelize([(10,), (20,), ("x",)], 1), ["marks"])
+    assert [r.marks for r in mixed.collect()] == ["10", "20", "x"]
+    with pytest.raises(Exception, match="(?i)merge"):
+        records_inferred(spark, spark.sparkContext.parallelize([(10,), (20.5,)], 1), ["marks"])
+    keyed = records_keyed(spark, spark.sparkContext.parallelize([{"b": 1}] * 120 + [{"a": "x", "b": 2}], 2))
+    assert keyed.columns == ["a", "b"] and keyed.where("a = 'x' AND b = 2").count() == 1
+
+
+def test_a_json_line_is_one_whole_object(spark):
+    # Made-up lines, most of them damaged on purpose.
+    lines = ['{"id": 1}', ' {"id": 2} ', '{"id": 3} tail', '{"id": 4} {"id": 5}', '{"id": 6}, {"id": 7}', '{"id": 8', "", "[1]", "9"]
+    parsed = parse_json_lines(spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1), "id long, city string")
+    assert [r.id for r in parsed.collect()] == [1, 2] + [None] * 7
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
