@@ -81,24 +81,25 @@ def answered_messages(levels: DataFrame) -> DataFrame:
 def thread_places(replies: DataFrame) -> DataFrame:
     """Each message's first message and its distance from it, from message_id and reply_to.
 
-    Every round doubles the distance that a message looks back, so a thread of any length takes few.
+    Every round doubles the distance that a message looks back, so a thread of any length takes few,
+    and only messages that have not seen the first one yet take part.
     """
     places = replies.select(
         "message_id",
         F.coalesce("reply_to", "message_id").alias("first"),
         F.col("reply_to").isNotNull().cast("long").alias("depth"),
     )
-    while True:
-        places = land(places, "thread-places")
-        steps = places.where("depth > 0").select(
-            F.col("message_id").alias("first"), F.col("first").alias("earlier"), F.col("depth").alias("more")
-        )
-        further = places.join(steps, "first", "left")
-        if further.where("earlier IS NOT NULL").isEmpty():
-            return places
-        places = further.select(
-            "message_id", F.coalesce("earlier", "first").alias("first"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+    finished, looking = places.where("depth = 0"), places.where("depth > 0")
+    while not looking.isEmpty():
+        steps = (
+            finished.union(looking)
+            .where("depth > 0")
+            .select(F.col("message_id").alias("first"), F.col("first").alias("earlier"), F.col("depth").alias("more"))
         )
+        further = land(looking.join(steps, "first", "left"), "thread-places")
+        finished = finished.union(further.where("earlier IS NULL").select("message_id", "first", "depth"))
+        looking = further.where("earlier IS NOT NULL").selectExpr("message_id", "earlier AS first", "depth + more AS depth")
+    return finished
 
 
 def conversations(messages: DataFrame) -> DataFrame:
