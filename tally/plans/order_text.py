@@ -164,12 +164,12 @@ def write_orders_by_month(orders: DataFrame, target: str) -> None:
     ``month`` is the first day of the order's month; orders without a date get their own
     partition.  Dynamic partition overwrite makes a rerun on the same input replace exactly
     the partitions it writes, so the folder never holds a load twice and other months stay.
-    The export arrives roughly in order-date order, so each task writes few months and no
-    shuffle is spent on sizing files.  Input in no particular order would want a rebalance on
-    ``month`` first, as the current-state tables have.
+    Rows are rebalanced by month first, so each month gets a few well-sized files whatever order
+    the export is in.
     """
     (
         orders.withColumn("month", F.trunc("order_date", "month"))
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

@@ -82,9 +82,11 @@ def read_csv_declared(
         .schema(as_text)
         .csv(path)
     )
+    # a cast alone would take a bare year for its first day
+    dated = {f.name: F.when(F.col(f.name).rlike(r"^\d{4}-\d{2}-\d{2}"), F.col(f.name)) for f in declared.fields}
     return raw.select(
         *[
-            F.col(f.name).try_cast(f.dataType).alias(f.name) if isinstance(f.dataType, temporal) else F.col(f.name)
+            dated[f.name].try_cast(f.dataType).alias(f.name) if isinstance(f.dataType, temporal) else F.col(f.name)
             for f in declared.fields
         ]
     )

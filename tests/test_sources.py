@@ -286,3 +286,9 @@ def test_a_json_line_is_one_whole_object(spark):
     assert [r.id for r in parsed.collect()] == [1, 2] + [None] * 7
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_a_declared_date_needs_a_whole_date(spark, out):
+    write_lines(out, "a.csv", ["2021,1", "2021-02-03 04:05:06.0,2", "2021-02-03,3", "x,4"])
+    rows = sorted(read_csv_declared(spark, out, "day date, n int").collect(), key=lambda r: r.n)
+    assert [str(r.day) for r in rows] == ["None", "2021-02-03", "2021-02-03", "None"]
