@@ -1,13 +1,13 @@
-"""The previous row of each key, in order, without sending a whole key to one task.
+"""The row before or after each row of a key, in order, without sending a whole key to one task.
 
 A window over a key alone puts all of its rows on one task.  Here rows are windowed by key and
-period, and only the first row of a period looks further back: to the last row of the key's
-previous period, from a table with one row per key and period.
+period, and only the rows at a period's edge look further: to the nearest row of the key's
+neighbouring period, from a table with one row per key and period.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,16 +23,37 @@ def with_previous(
     carried columns.  ``period`` must rise with ``order`` and cut a long history into parts that a
     task can sort; by default it is the day of ``order``.
     """
+    return _with_neighbour(df, key, order, carry, period, "previous", F.lag, F.max)
+
+
+def with_next(
+    df: DataFrame, key: str, order: str, carry: Sequence[str] = (), period: Column | None = None
+) -> DataFrame:
+    """Like ``with_previous``, with the row that follows: adds ``next_<order>`` and ``next_<c>``."""
+    return _with_neighbour(df, key, order, carry, period, "next", F.lead, F.min)
+
+
+def _with_neighbour(
+    df: DataFrame,
+    key: str,
+    order: str,
+    carry: Sequence[str],
+    period: Column | None,
+    name: str,
+    look: Callable[..., Column],
+    edge: Callable[..., Column],
+) -> DataFrame:
+    """``look`` finds the neighbour in a sorted window, and ``edge`` the row of a period next to it."""
     cells = [order, *carry]
     rows = df.select(key, *cells, (F.to_date(order) if period is None else period).alias("__period"))
     row = F.struct(*cells)
     within = Window.partitionBy(key, "__period").orderBy(*cells)
-    lasts = rows.where(F.col(key).isNotNull()).groupBy(key, "__period").agg(F.max(row).alias("__last"))
-    earlier = lasts.select(
-        key, "__period", F.lag("__last").over(Window.partitionBy(key).orderBy("__period")).alias("__earlier")
+    edges = rows.where(F.col(key).isNotNull()).groupBy(key, "__period").agg(edge(row).alias("__edge"))
+    beyond = edges.select(
+        key, "__period", look("__edge").over(Window.partitionBy(key).orderBy("__period")).alias("__beyond")
     )
-    found = rows.withColumn("__previous", F.lag(row).over(within)).join(earlier, [key, "__period"], "left")
-    previous = F.when(F.col(key).isNotNull(), F.coalesce("__previous", "__earlier"))
-    return found.withColumn("__previous", previous).select(
-        key, *cells, *[F.col("__previous")[c].alias(f"previous_{c}") for c in cells]
+    found = rows.withColumn("__near", look(row).over(within)).join(beyond, [key, "__period"], "left")
+    neighbour = F.when(F.col(key).isNotNull(), F.coalesce("__near", "__beyond"))
+    return found.withColumn("__near", neighbour).select(
+        key, *cells, *[F.col("__near")[c].alias(f"{name}_{c}") for c in cells]
     )

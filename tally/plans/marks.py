@@ -315,3 +315,34 @@ FROM (SELECT *, row_number() OVER (PARTITION BY sirname ORDER BY marks DESC, stu
       FROM exam_marks WHERE marks IS NOT NULL)
 WHERE rank <= 3
 """.strip()
+
+
+def marks_grade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose grade differs from the usual one for their marks, to find grading mistakes.
+
+    The usual grade is the most frequent among students with the same marks, the smallest on a tie.
+    Students without marks or grade are left out.  Grades are counted per marks first, so the
+    gradebook meets a table with one row per value of marks.
+    """
+    graded = _marks(spark, data_dir).where("marks IS NOT NULL AND grade IS NOT NULL").select("student_id", "marks", "grade")
+    usual = (
+        graded.groupBy("marks", "grade")
+        .agg(F.count("*").alias("n"))
+        .groupBy("marks")
+        .agg(F.min(F.struct(-F.col("n"), "grade"))["grade"].alias("usual_grade"), F.sum("n").alias("n_same_marks"))
+    )
+    return (
+        graded.join(usual, "marks")
+        .where("grade <> usual_grade")
+        .select("student_id", "marks", "grade", "usual_grade", "n_same_marks")
+    )
+
+
+MARKS_GRADE_AUDIT_SQL = """
+WITH g AS (SELECT * FROM exam_marks WHERE marks IS NOT NULL AND grade IS NOT NULL)
+SELECT student_id, marks, grade,
+       (SELECT u.grade FROM g u WHERE u.marks = g.marks GROUP BY u.grade ORDER BY count(*) DESC, u.grade LIMIT 1)
+         AS usual_grade,
+       (SELECT count(*) FROM g u WHERE u.marks = g.marks) AS n_same_marks
+FROM g WHERE grade <> usual_grade
+""".strip()

@@ -1,5 +1,6 @@
 """Structured Streaming versions of the order log and file loads."""
 
+from tally.streaming.enrich import read_enriched_orders, start_enriched_orders
 from tally.streaming.ingest import (
     CUSTOMER_PROFILE_SCHEMA,
     landed_order_text,
@@ -26,10 +27,12 @@ __all__ = [
     "merge_latest_states",
     "order_log_stream",
     "read_daily_counts",
+    "read_enriched_orders",
     "read_late_counts",
     "read_states",
     "read_status_counts",
     "start_daily_counts",
+    "start_enriched_orders",
     "start_latest_states",
     "start_order_text_ingest",
     "start_profile_ingest",

@@ -24,8 +24,8 @@ def shared_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach "
                 "or pass an explicit output folder"
             )
-        root = tempfile.mkdtemp(prefix="tally-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tally-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -17,7 +17,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tally-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tally-tests-"))
     yield session
 
 

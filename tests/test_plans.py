@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tally.plans import marks, order_text, orders, profiles, residents, sequences, shoppers
+from tally.plans import customers, marks, order_history, order_text, orders, profiles, residents, sequences, shoppers
 
 TABLES = ["shoppers", "shopper_json", "shop_orders", "order_text", "exam_marks", "resident_records", "seq_bounds"]
 
@@ -63,6 +63,12 @@ CHECKED = [
     (residents.resident_records_load, residents.RESIDENT_RECORDS_LOAD_SQL),
     (residents.resident_city_ages, residents.RESIDENT_CITY_AGES_SQL),
     (sequences.sequence_lists, sequences.SEQUENCE_LISTS_SQL),
+    (order_history.order_status_history, order_history.ORDER_STATUS_HISTORY_SQL),
+    (order_history.order_status_backlog, order_history.ORDER_STATUS_BACKLOG_SQL),
+    (order_history.customer_monthly_retention, order_history.CUSTOMER_MONTHLY_RETENTION_SQL),
+    (customers.customer_overview, customers.CUSTOMER_OVERVIEW_SQL),
+    (customers.city_market_share, customers.CITY_MARKET_SHARE_SQL),
+    (marks.marks_grade_audit, marks.MARKS_GRADE_AUDIT_SQL),
 ]
 
 
