@@ -76,7 +76,7 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     budgets = starts.alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source"))
     budgets = budgets.select("r.*", "source_size", "target")
 
-    in_range = Window.partitionBy("source", "range").orderBy("key", "doc_id")
+    in_range = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size")
     ordered = dealt.withColumn("before", F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     epochs = F.coalesce(F.floor(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size"))), F.lit(0))
     left = F.floor("target") - F.col("epochs") * F.col("source_size") - F.col("range_start") - F.col("before")
@@ -110,7 +110,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     The document at which a source's budget ends is cut there.  Documents without words are not in
     the mix.  ``doc_id`` names a document; rows that repeat one are taken as one of them.
     """
-    taken = mix(docs, seed).where("taken > 0").groupBy("doc_id").agg(F.first(F.struct("size", "epochs", "part")).alias("take"))
+    taken = mix(docs, seed).where("taken > 0").groupBy("doc_id").agg(F.max(F.struct("size", "epochs", "part")).alias("take"))
     copies = F.concat(
         F.array_repeat("take.size", F.col("take.epochs").cast("int")),
         F.when(F.col("take.part") > 0, F.array("take.part")).otherwise(F.array().cast("array<bigint>")),

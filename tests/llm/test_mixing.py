@@ -75,3 +75,12 @@ def test_the_mix_holds_the_words_taken(spark):
         words[r.doc_id] += len(r.text.split())
         assert originals[r.doc_id].startswith(r.text)
     assert words == {doc_id: n for doc_id, n in taken.items() if n}
+
+
+def test_rows_that_share_an_id_are_taken_alike_in_any_row_order(spark):
+    docs = [(i // 10, "w " * (i % 17), "ab"[i % 2]) for i in range(200)]
+    results = []
+    for rows in (docs, docs[::-1]):
+        mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+        results.append(sorted(mixed))
+    assert results[0] == results[1]
