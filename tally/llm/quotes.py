@@ -7,7 +7,7 @@ message the one it answers, and so whole conversations, whose messages then need
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.corpus import land
@@ -29,53 +29,129 @@ def text_at_level(lines: str, level: Column) -> Column:
     return F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["text"]).otherwise("")), "\n")
 
 
-def passage_hashes(text: Column) -> Column:
-    """A hash of each passage, which ignores case and how white space is set."""
+def pieces_of(text: Column) -> Column:
+    """A text as a whole and each of its passages, as (hash, size).
+
+    The hash ignores case and how white space is set.  Empty pieces are left out.
+    """
     plain = F.transform(
-        F.split(text, BLANK_LINES), lambda passage: F.lower(F.trim(F.regexp_replace(passage, r"\s+", " ")))
+        F.concat(F.array(text), F.split(text, BLANK_LINES)),
+        lambda piece: F.lower(F.trim(F.regexp_replace(piece, r"\s+", " "))),
+    )
+    return F.transform(
+        F.array_distinct(F.filter(plain, lambda piece: piece != "")),
+        lambda piece: F.struct(F.md5(piece.cast("binary")).alias("hash"), F.length(piece).alias("size")),
     )
-    return F.array_distinct(F.transform(F.filter(plain, lambda passage: passage != ""), lambda passage: F.md5(passage.cast("binary"))))
 
 
 def read_levels(messages: DataFrame) -> DataFrame:
-    """message_id, text (what the message itself says) and passages, an array of (level, hash)."""
+    """message_id, text (what the message itself says) and levels, an array of (level, pieces).
+
+    Levels without text are left out.  The first piece of a level is all of its text.
+    """
     lines = F.transform(
         F.split(F.coalesce("text", F.lit("")), r"\r?\n"),
         lambda line: F.struct(quote_level(line).alias("level"), F.regexp_replace(line, MARKS + " ?", "").alias("text")),
     )
     split = messages.select("message_id", lines.alias("lines"))
     deepest = F.array_max(F.transform("lines", lambda line: line["level"]))
-    passages = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), deepest),
-            lambda level: F.transform(
-                passage_hashes(text_at_level("lines", level)),
-                lambda passage: F.struct(level.alias("level"), passage.alias("hash")),
-            ),
-        )
+    levels = F.transform(
+        F.sequence(F.lit(0), deepest),
+        lambda level: F.struct(level.alias("level"), pieces_of(text_at_level("lines", level)).alias("pieces")),
     )
     own = F.regexp_replace(text_at_level("lines", F.lit(0)), r"\A\s+|\s+\z", "")
-    return split.select("message_id", own.alias("text"), passages.alias("passages"))
+    return split.select(
+        "message_id", own.alias("text"), F.filter(levels, lambda level: F.size(level["pieces"]) > 0).alias("levels")
+    )
+
+
+def with_context(hash: str, under: str) -> Column:
+    """The hash of a piece alone, then joined with the level under it, with the two levels under it, and so on."""
+    return F.transform(
+        F.sequence(F.lit(0), F.size(under)),
+        lambda n: F.when(n == 0, F.col(hash)).otherwise(
+            F.md5(F.concat(F.col(hash), F.array_join(F.slice(under, F.lit(1), n), "")).cast("binary"))
+        ),
+    )
+
+
+def earlier_writers(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """The first and the latest message before each quoting one that wrote the same key.
+
+    Both tables have key and message_id; returns these of ``quoted`` with first_writer and writer.
+    Rows are sorted into ranges of even size, so a key that everybody uses is spread over many tasks.
+    """
+    rows = quoted.select("key", "message_id").distinct().withColumn("writes", F.lit(False))
+    rows = rows.union(written.select("key", "message_id", F.lit(True)))
+    rows = land(
+        rows.repartitionByRange("key", "message_id").withColumn("range", F.spark_partition_id()), "quote-ranges"
+    )
+    writer = F.when(F.col("writes"), F.col("message_id"))
+    until_here = Window.partitionBy("key", "range").orderBy("message_id", "writes")
+    earlier_ranges = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        rows.groupBy("key", "range")
+        .agg(F.min(writer).alias("low"), F.max(writer).alias("high"))
+        .select("key", "range", F.min("low").over(earlier_ranges).alias("low"), F.max("high").over(earlier_ranges).alias("high"))
+        .where("high IS NOT NULL")
+    )
+    return (
+        rows.select("*", F.min(writer).over(until_here).alias("near_low"), F.max(writer).over(until_here).alias("near_high"))
+        .where("NOT writes")
+        .join(before, ["key", "range"], "left")
+        .select(
+            "key",
+            "message_id",
+            F.coalesce("low", "near_low").alias("first_writer"),
+            F.coalesce("near_high", "high").alias("writer"),
+        )
+        .where("writer IS NOT NULL")
+    )
 
 
 def answered_messages(levels: DataFrame) -> DataFrame:
     """message_id and reply_to, for each message that quotes an earlier one.
 
-    The message answered is the one whose passages stand at the lowest quote level, then the one
-    with the most of them.  A passage belongs to the message with the smallest id that wrote it, so
-    a phrase that everybody uses leads to one match and not to thousands.
+    The message answered is the one whose text stands at the lowest quote level, then the one with
+    the longest piece of it.  Pieces that only one message wrote decide first.  A piece that several
+    wrote, such as a greeting, speaks for the one that also quotes what stands under it here, and
+    among equals for the latest before the reply.  If nothing under it agrees, it counts only where
+    no other piece does.
     """
-    passages = levels.select("message_id", F.explode("passages").alias("passage")).select("message_id", "passage.*")
-    written = passages.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("writer"))
-    return (
-        passages.where("level > 0")
-        .join(written, "hash")
-        .where("writer < message_id")
-        .groupBy("message_id", "writer")
-        .agg(F.min("level").alias("level"), F.count("*").alias("n"))
-        .groupBy("message_id")
-        .agg(F.min(F.struct("level", -F.col("n"), "writer"))["writer"].alias("reply_to"))
+    pieces = (
+        levels.select(
+            "message_id",
+            F.transform("levels", lambda level: level["pieces"][0]["hash"]).alias("texts"),
+            F.posexplode("levels").alias("at", "here"),
+        )
+        .select(
+            "message_id",
+            "here.level",
+            F.slice("texts", F.col("at") + 2, F.size("texts")).alias("under"),
+            F.explode("here.pieces").alias("piece"),
+        )
+        .select("message_id", "level", "under", "piece.*")
+    )
+    own = pieces.where("level = 0")
+    written = own.groupBy("hash").agg(F.min("message_id").alias("writer"), (F.count("*") > 1).alias("repeated"))
+    known = land(pieces.where("level > 0").join(written, "hash").where("writer < message_id"), "known-quotes")
+
+    match = F.struct("sure", (-F.col("level")).alias("nearness"), "single", "context", "size", "writer")
+    single = known.where("NOT repeated").selectExpr("*", "true AS sure", "true AS single", "0 AS context")
+    single = single.groupBy("message_id").agg(F.max(match).alias("match"))
+
+    nearer = F.col("match").isNull() | (-F.col("level") > F.col("match.nearness"))
+    unsettled = known.where("repeated").join(single, "message_id", "left").where(nearer)
+    keys = F.posexplode(with_context("hash", "under")).alias("context", "key")
+    quoted = land(unsettled.select("message_id", "level", "size", "hash", keys), "repeated-quotes")
+    writers = own.join(quoted.select("hash").distinct(), "hash", "left_semi").select("message_id", keys)
+    repeated = (
+        quoted.join(earlier_writers(quoted, writers), ["key", "message_id"])
+        .withColumn("single", F.col("first_writer") == F.col("writer"))
+        .withColumn("sure", F.col("single") | (F.col("context") > 0))
+        .select("message_id", match.alias("match"))
     )
+    return single.union(repeated).groupBy("message_id").agg(F.max("match")["writer"].alias("reply_to"))
 
 
 def thread_places(replies: DataFrame) -> DataFrame:
