@@ -18,6 +18,9 @@ MARKS = r"^(?:[ \t]*>)+"
 #: Passages are separated by blank lines.
 BLANK_LINES = r"\n[ \t\r]*(?:\n[ \t\r]*)+"
 
+#: Where a sentence ends and another follows, in a text with single spaces.
+SENTENCE_ENDS = r"(?<=[.!?]) "
+
 
 def quote_level(line: Column) -> Column:
     """How many ``>`` marks a line begins with."""
@@ -30,16 +33,16 @@ def text_at_level(lines: str, level: Column) -> Column:
 
 
 def pieces_of(text: Column) -> Column:
-    """A text as a whole and each of its passages, as (hash, size).
+    """A text as a whole and each of its passages, lines and sentences, as (hash, size).
 
     The hash ignores case and how white space is set.  Empty pieces are left out.
     """
-    plain = F.transform(
-        F.concat(F.array(text), F.split(text, BLANK_LINES)),
-        lambda piece: F.lower(F.trim(F.regexp_replace(piece, r"\s+", " "))),
-    )
+    plain = lambda pieces: F.transform(pieces, lambda piece: F.lower(F.trim(F.regexp_replace(piece, r"\s+", " "))))
+    passages = plain(F.split(text, BLANK_LINES))
+    sentences = F.flatten(F.transform(passages, lambda passage: F.split(passage, SENTENCE_ENDS)))
+    pieces = F.concat(plain(F.array(text)), passages, plain(F.split(text, "\n")), sentences)
     return F.transform(
-        F.array_distinct(F.filter(plain, lambda piece: piece != "")),
+        F.array_distinct(F.filter(pieces, lambda piece: piece != "")),
         lambda piece: F.struct(F.md5(piece.cast("binary")).alias("hash"), F.length(piece).alias("size")),
     )
 

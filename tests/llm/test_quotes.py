@@ -60,6 +60,19 @@ def test_repeated_texts_lead_to_the_message_answered(spark):
     assert replies == {1: None, 2: None, 3: None, 4: 2, 5: 4, 6: 3, 7: 6, 8: 5, 9: 7, 10: None, 11: 10}
 
 
+def test_parts_of_a_passage_are_found(spark):
+    # messages made up for the test
+    messages = [
+        (1, "The boat leaves at\nnine from the old pier. Bring\nwarm clothes. Lunch is on board."),
+        (2, "> The boat leaves at\nNot at ten?\n> nine from the old pier. Bring\nIs there parking?"),
+        (3, "> Bring warm\n> clothes.\nI will."),
+        (4, "> Is there parking?\nYes."),
+        (5, "> Bring warm hats.\nWho said so?"),
+    ]
+    frame = spark.createDataFrame(messages, "message_id long, text string")
+    assert {r.message_id: r.reply_to for r in conversations(frame).collect()} == {1: None, 2: 1, 3: 1, 4: 2, 5: None}
+
+
 def test_earlier_writers_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 8)
