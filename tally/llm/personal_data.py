@@ -79,13 +79,20 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def ibans(text: str) -> Iterator[tuple[int, int]]:
-    """Account numbers that pass mod-97, without words that follow in capitals."""
-    for match in IBAN.finditer(text):
-        found = match.group()
+    """Account numbers that pass mod-97, without words that follow in capitals.
+
+    The search goes on after the number found, or from the next word if none begins here.
+    """
+    match = IBAN.search(text)
+    while match:
+        start, found = match.start(), match.group()
         while len(found) > 14 and not passes_mod_97(found.replace(" ", "")):
             found = found.rpartition(" ")[0]
+        end = start + 1
         if len(found) > 14:
-            yield match.start(), match.start() + len(found)
+            end = start + len(found)
+            yield start, end
+        match = IBAN.search(text, end)
 
 
 def scored(text: str, kind: str, start: int, end: int) -> Span:

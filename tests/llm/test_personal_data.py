@@ -66,6 +66,14 @@ def test_checksums_and_context_decide_on_other_kinds():
     assert sure > unsure
 
 
+def test_account_numbers_beside_other_codes():
+    # account numbers made up for the test
+    first, second = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"{first} {second}", f"account AB12 {first}", f"AB12 CD34 {second} {first} {second} AB12"):
+        found = [text[s.start : s.end] for s in find_spans(text) if s.kind == "iban"]
+        assert found == re.findall(f"{first}|{second}", text)
+
+
 def test_stored_documents(spark, small_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     rows = find_personal_data(spark, small_dir).collect()
