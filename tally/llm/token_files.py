@@ -7,8 +7,10 @@ joins documents that run from one block into the next.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,12 @@ END_OF_DOCUMENT = 49407
 
 BLOCK_TOKENS = 1 << 20
 
+#: Plain files above this size are read in parts by many tasks.
+WHOLE_FILE_BYTES = 1 << 27
+
+#: The byte order mark of UTF-8.
+MARK = b"\xef\xbb\xbf"
+
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_OF_DOCUMENT) -> None:
     """Write the ids of every text to gzipped token files in the new folder ``path``.
@@ -71,14 +79,101 @@ def read_blocks(packed: bytes, block_bytes: int) -> Iterator[bytes]:
         yield block
 
 
+def is_gzipped(spark: SparkSession, path: str) -> bool:
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+    try:
+        return (stream.read(), stream.read()) == (0x1F, 0x8B)
+    finally:
+        stream.close()
+
+
+def ends_in_parts(spark: SparkSession, paths: list[str], end_id: int) -> DataFrame:
+    """The places of the end ids in large plain files: file, block, ends and stop, the ids in the file.
+
+    Spark's text reader shares a file between tasks.  Its lines end here at the high byte of the end
+    id, so an end id is a line that ends with the low byte, if it starts at an even place.  The places
+    follow from the lengths of all lines before.
+    """
+    high, low = divmod(end_id, 256)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, last = 0, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lines = batch.column("line").cast(pa.large_binary())
+            _, offsets, content = lines.buffers()
+            offsets = np.frombuffer(offsets, "<i8")[lines.offset : lines.offset + len(lines) + 1]
+            sizes = np.diff(offsets)
+            ending = sizes == 0 if low == high else sizes > 0
+            if low != high and ending.any():
+                ending[ending] = np.frombuffer(content, "u1")[offsets[1:][ending] - 1] == low
+            names, parts = batch.column("file").to_pylist(), batch.column("part").to_numpy()
+            cuts = [i for i in range(1, len(names)) if parts[i] != parts[i - 1] or names[i] != names[i - 1]]
+            for start, stop in zip([0, *cuts], [*cuts, len(names)], strict=True):
+                if low == MARK[-1] and parts[start] == 0 and last != names[start] and sizes[start] == 0:
+                    ending[start] = True  # the low byte may be in the mark that was left out
+                last = names[start]
+                after = np.cumsum(sizes[start:stop] + 1)
+                row = {"file": unquote(names[start]), "part": int(parts[start]), "number": number, "n_bytes": int(after[-1])}
+                row |= {"size": batch.column("size")[start].as_py(), "ends": (after[ending[start:stop]] - 2).tolist()}
+                yield pa.RecordBatch.from_pylist([row], schema=found)
+                number += 1
+
+    found = pa.schema([(name, pa.int64()) for name in ("part", "number", "n_bytes", "size")])
+    found = found.insert(0, pa.field("file", pa.string())).append(pa.field("ends", pa.list_(pa.int64())))
+    lines = (
+        spark.read.option("lineSep", chr(high))
+        .option("encoding", "ISO-8859-1")
+        .text([re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in paths])
+        .select(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("value").cast("binary").alias("line"),
+        )
+        .mapInArrow(search, "file string, part long, number long, n_bytes long, size long, ends array<long>")
+    )
+    in_order = Window.partitionBy("file").orderBy("part", "number")
+    before = F.coalesce(F.sum("n_bytes").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # the text reader leaves out the bytes of a byte order mark at the start of a file
+    left_out = F.when(F.sum("n_bytes").over(Window.partitionBy("file")) < F.col("size"), len(MARK)).otherwise(0)
+    placed = lines.select(
+        "file",
+        F.row_number().over(in_order).cast("long").alias("block"),
+        (before + left_out).alias("first"),
+        (F.lit(0) if low == MARK[-1] else left_out).alias("lowest"),
+        F.lead("part").over(in_order).isNull().alias("last"),
+        "size",
+        "ends",
+    )
+    ends = F.filter(
+        F.transform("ends", lambda end: end + F.col("first")),
+        lambda end: (end % 2 == 0) & (end >= F.col("lowest")) & (end < F.col("size") - 1),
+    )
+    placed = placed.select(
+        "file", "block", "last", F.shiftright("size", 1).alias("stop"), F.transform(ends, lambda end: F.shiftright(end, 1)).alias("ends")
+    )
+    cut_off = F.col("last") & (F.coalesce(F.array_max("ends"), F.lit(-1)) < F.col("stop") - 1)
+    return placed.select(
+        "file", "block", F.when(cut_off, F.array_append("ends", F.col("stop"))).otherwise(F.col("ends")).alias("ends"), "stop"
+    )
+
+
 def document_lengths(
-    spark: SparkSession, path: str, end_id: int = END_OF_DOCUMENT, block_tokens: int = BLOCK_TOKENS
+    spark: SparkSession,
+    path: str,
+    end_id: int = END_OF_DOCUMENT,
+    block_tokens: int = BLOCK_TOKENS,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """A row per document of the token files under ``path``.
 
     Returns file, document (its place in the file, from 0), start (ids before it in the file),
     n_tokens (without the end id) and ended: false for ids after the last end id of a file, which
-    are a document that was cut off.  An empty file has no documents.
+    are a document that was cut off.  An empty file has no documents.  Gzipped files, and plain ones of
+    up to ``whole_file_bytes``, are read by one task each.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,21 +198,34 @@ def document_lengths(
             ),
         )
 
-    blocks = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
-        .mapInArrow(search, "file string, block long, n_ids long, ends array<long>")
+    files = spark.read.format("binaryFile").load(path)
+    large = [r.path for r in files.where(F.col("length") > whole_file_bytes).select("path").collect()]
+    plain = [file for file in large if not is_gzipped(spark, file)]
+    whole = files.where(F.col("length") <= whole_file_bytes) if plain else files
+    gzipped = sorted(set(large) - set(plain))
+    if plain and gzipped:
+        whole = whole.union(spark.read.format("binaryFile").load(gzipped).select(whole.columns))
+    blocks = whole.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content").mapInArrow(
+        search, "file string, block long, n_ids long, ends array<long>"
     )
     in_order = Window.partitionBy("file").orderBy("block")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    placed = blocks.withColumn("first", F.coalesce(F.sum("n_ids").over(before), F.lit(0))).select(
+    first = F.coalesce(F.sum("n_ids").over(before), F.lit(0))
+    ends = blocks.withColumn("first", first).select(
         "file",
+        "block",
         F.transform("ends", lambda end: end + F.col("first")).alias("ends"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
-        F.coalesce(F.max(F.array_max("ends") + F.col("first")).over(before), F.lit(-1)).alias("last_end"),
         (F.col("first") + F.col("n_ids")).alias("stop"),
     )
+    if plain:
+        ends = ends.union(ends_in_parts(spark, plain, end_id))
+    placed = ends.select(
+        "file",
+        "ends",
+        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
+        F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)).alias("last_end"),
+        "stop",
+    )
     start = F.when(F.col("at") == 0, F.col("last_end")).otherwise(F.get("ends", F.col("at") - 1)) + 1
     return (
         placed.select("*", F.posexplode("ends").alias("at", "end"))

@@ -3,7 +3,7 @@ import gzip
 import numpy as np
 import pytest
 
-from tally.llm.token_files import count_document_tokens, document_lengths, write_token_files
+from tally.llm.token_files import count_document_tokens, document_lengths, ends_in_parts, write_token_files
 from tally.llm.tokens import WordEncoder, tokenizer_path
 
 
@@ -50,6 +50,22 @@ def test_files_of_other_writers(spark, tmp_path, block, packed):
     ]
 
 
+@pytest.mark.parametrize("end_id", [9, 0x0909, 0x09BF, 49407])
+def test_large_plain_files_are_shared_between_tasks(spark, tmp_path, end_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 101)
+    some = np.random.default_rng(0).choice([end_id, 9, 0x0909, 0xC0C0, 0xFFFF, 0xFFC0, 300], 500)
+    files = [some, np.append(some[::-1], 300), [0xBBEF, 0x09BF, end_id, 7], [end_id] * 70, [300] * 70]
+    for number, ids in enumerate(files):
+        (tmp_path / f"{number} [a].bin").write_bytes(np.array(ids, "<u2").tobytes())
+    (tmp_path / "packed.bin").write_bytes(gzip.compress(np.array(some, "<u2").tobytes()))
+    whole = document_lengths(session, str(tmp_path), end_id)
+    shared = document_lengths(session, str(tmp_path), end_id, whole_file_bytes=0)
+    assert sorted(shared.collect()) == sorted(whole.collect())
+    parts = ends_in_parts(session, [str(tmp_path / "0 [a].bin")], end_id)
+    assert parts.count() >= 9
+
+
 def test_an_empty_table_gives_no_documents(spark, out):
     write_token_files(spark.createDataFrame([], "text string"), out + "/tokens")
     assert document_lengths(spark, out + "/tokens").collect() == []
