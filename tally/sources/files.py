@@ -38,6 +38,10 @@ CSV_VERBATIM = {
 }
 
 
+#: A date, with or without a time of day and a zone.
+DATE_AND_TIME = r"\A\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s?(Z|UTC|[+-]\d{2}:?\d{2})?)?\z"
+
+
 def read_csv_with_header(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
     """CSV whose first line names the columns; types inferred from every value when asked.
 
@@ -82,8 +86,8 @@ def read_csv_declared(
         .schema(as_text)
         .csv(path)
     )
-    # a cast alone would take a bare year for its first day
-    dated = {f.name: F.when(F.col(f.name).rlike(r"^\d{4}-\d{2}-\d{2}"), F.col(f.name)) for f in declared.fields}
+    # a cast alone would take a bare year for its first day, and any text after a date for a time
+    dated = {f.name: F.when(F.col(f.name).rlike(DATE_AND_TIME), F.col(f.name)) for f in declared.fields}
     return raw.select(
         *[
             dated[f.name].try_cast(f.dataType).alias(f.name) if isinstance(f.dataType, temporal) else F.col(f.name)

@@ -72,12 +72,14 @@ def _atomic_type(spark: SparkSession, ddl: str) -> DataType:
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one whole JSON object, with nothing but white space around it.
 
-    As the only element of an array it must end where the array does, so text that is cut short
-    or goes on after the object fails.  Its values are skipped, not built.
+    The text must be valid both as the only element of an array and as the only value of an object.
+    No text that is cut short, or that closes the one or the other early, is valid in both.
     """
     c = F.col(text) if isinstance(text, str) else text
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.coalesce(alone & c.rlike(r"\A\s*\{") & c.rlike(r"\}\s*\z"), F.lit(False))
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", strict)
+    held = F.from_json(F.concat(F.lit('{"a":'), c, F.lit("}")), "a string", strict)["a"]
+    return F.coalesce((F.size(listed) == 1) & held.isNotNull() & c.rlike(r"\A\s*\{"), F.lit(False))
 
 
 def bind_json_records(payload: Column | str, schema: StructType | str) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -131,7 +131,7 @@ def start_latest_states(
 
 # --- finalised daily counts --------------------------------------------------------------------
 
-DAILY_SCHEMA = "day date, n_rows bigint, n_late bigint, closed boolean"
+DAILY_SCHEMA = "day date, n_rows bigint, n_late bigint, closes timestamp_ntz, latest timestamp_ntz"
 
 
 def start_daily_counts(
@@ -144,23 +144,20 @@ def start_daily_counts(
     """Count rows per order day, without records that come too late, in the table at ``target``.
 
     A day closes ``allowance_days`` after its end.  A record that arrives at or after that moment is
-    late: it is counted in ``n_late`` and never in ``n_rows``.  A day is ``closed``, and its count
-    final, once any record has arrived after that moment.  The state is one row per day.
+    late: it is counted in ``n_late`` and never in ``n_rows``.  A day is closed, and its count final,
+    once any record has arrived after that moment.  The state is one row per day.
     """
     day = F.to_date("order_date")
     closes = F.date_add(day, allowance_days + 1).cast("timestamp_ntz")
     on_time = F.col("loaded_at") < closes
-    counts = stream.groupBy(day.alias("day")).agg(
+    counts = stream.groupBy(day.alias("day"), closes.alias("closes")).agg(
         F.count_if(on_time).alias("n_rows"), F.count_if(~on_time).alias("n_late"), F.max("loaded_at").alias("latest")
     )
-
-    def close_days(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.agg(F.max("latest")).first()[0]
-        closed = F.date_add("day", allowance_days + 1).cast("timestamp_ntz") <= F.lit(latest).cast("timestamp_ntz")
-        publish(batch.select("day", "n_rows", "n_late", closed.alias("closed")), target, batch_id)
-
     writer = (
-        counts.writeStream.outputMode("complete").foreachBatch(close_days).option("checkpointLocation", checkpoint)
+        counts.select("day", "n_rows", "n_late", "closes", "latest")
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: publish(batch, target, batch_id))
+        .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()
 
@@ -170,7 +167,8 @@ def read_daily_counts(spark: SparkSession, target: str, at_end: bool = False) ->
 
     Only closed days, whose counts are final, unless the log has come to its end.
     """
-    days = read_current(spark, target, DAILY_SCHEMA).where("n_rows > 0")
+    newest = F.max("latest").over(Window.partitionBy())  # over one row per day
+    days = read_current(spark, target, DAILY_SCHEMA).withColumn("closed", F.col("closes") <= newest).where("n_rows > 0")
     return (days if at_end else days.where("closed")).select("day", "n_rows")
 
 

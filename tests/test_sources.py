@@ -285,10 +285,36 @@ def test_a_json_line_is_one_whole_object(spark):
     parsed = parse_json_lines(spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1), "id long, city string")
     assert [r.id for r in parsed.collect()] == [1, 2] + [None] * 7
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == 3  # two say whether the line is valid, one binds all columns
 
 
 def test_a_declared_date_needs_a_whole_date(spark, out):
     write_lines(out, "a.csv", ["2021,1", "2021-02-03 04:05:06.0,2", "2021-02-03,3", "x,4"])
     rows = sorted(read_csv_declared(spark, out, "day date, n int").collect(), key=lambda r: r.n)
     assert [str(r.day) for r in rows] == ["None", "2021-02-03", "2021-02-03", "None"]
+
+
+def test_text_that_only_looks_like_json(spark):
+    bad = [
+        "{'customer_id': 7}",
+        '{"customer_id": 8}], [{"x": 2}',
+        '{"customer_id": 9}, {"x": 2}',
+        '{"customer_id": 1}, "b": {"x": 2}',
+        '{"customer_id": 1}} {"x": 2}',
+        '{"customer_id": 1} x',
+        '{"customer_id": 1',
+        '{"customer_id" 1}',
+        "[1]",
+        "{}]",
+        None,
+    ]
+    good = ['{"customer_id": 3}', ' {"customer_id": 3, "x": [{"y": "}]"}]} ', "{}", '{"a": 1, "a": 2}', '{"a": null}']
+    lines = spark.createDataFrame([(text, text in good) for text in bad + good], "value string, valid boolean")
+    assert all(r.ok == r.valid for r in lines.select("value", "valid", is_json_object("value").alias("ok")).collect())
+
+
+def test_text_after_a_declared_date_must_be_a_time(spark, out):
+    fields = ["2013-07-25", "2013-07-25 11:12", "2013-07-25 00:00:00.0", "2013-07-25T01:02:03Z", "2013-07-25 junk", "2013-07-25Tx", "2013-07-255"]
+    spark.createDataFrame([(f,) for f in fields], "value string").coalesce(1).write.text(f"{out}/dates")
+    found = [r.d and str(r.d) for r in read_csv_declared(spark, f"{out}/dates", "d date").collect()]
+    assert found == ["2013-07-25"] * 4 + [None] * 3
