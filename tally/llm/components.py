@@ -9,8 +9,11 @@ from tally.llm.corpus import land
 
 
 def _least_neighbour(links: DataFrame) -> DataFrame:
-    """Each link (node, other) with the least of the node and all its neighbours."""
-    least = links.groupBy("node").agg(F.min("other").alias("least"))
+    """Each link (node, other) with the least of the node and all its neighbours.
+
+    The least ones are stored before the join, so that Spark can split the links of a node that has many.
+    """
+    least = land(links.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
     return links.join(least, "node").withColumn("least", F.least("node", "least"))
 
 

@@ -55,14 +55,13 @@ def words_in_repeats(words: list[bytes]) -> int:
     return total
 
 
-def measure(text: str) -> tuple[int, ...]:
-    """The values of ``MEASURES`` for one whole text."""
-    packed = text.encode()
+def measure(packed: bytes) -> tuple[int, ...]:
+    """The values of ``MEASURES`` for one whole text in UTF-8; a faulty sequence counts as one character."""
     words = packed.split()
     lines = [line for line in packed.split(b"\n") if line.strip()]
     return (
         len(words),
-        len(b"".join(words).decode()),
+        len(b"".join(words).decode("utf-8", "replace")),
         len(packed) - len(packed.translate(None, SYMBOLS)),
         len(lines),
         len(lines) - len(set(lines)),
@@ -75,7 +74,7 @@ def text_measures(docs: DataFrame, host: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [measure(text or "") for text in batch.column("text").to_pylist()]
+            found = [measure(text or b"") for text in batch.column("text").to_pylist()]
             columns = [pa.array([row[i] for row in found], pa.int64()) for i in range(len(MEASURES))]
             ids = [batch.column("doc_id"), batch.column("host")]
             yield pa.RecordBatch.from_arrays(ids + columns, names=["doc_id", "host", *MEASURES])
@@ -83,7 +82,7 @@ def text_measures(docs: DataFrame, host: str) -> DataFrame:
     schema = T.StructType([docs.schema["doc_id"], T.StructField("host", docs.schema[host].dataType)])
     for name in MEASURES:
         schema = schema.add(name, "long")
-    return docs.select("doc_id", F.col(host).alias("host"), "text").mapInArrow(count, schema)
+    return docs.select("doc_id", F.col(host).alias("host"), F.col("text").cast("binary").alias("text")).mapInArrow(count, schema)
 
 
 def host_verdicts(measured: DataFrame) -> DataFrame:

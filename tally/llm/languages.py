@@ -8,9 +8,10 @@ does.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import category, name
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +32,6 @@ SWITCH_PENALTY = 12.0
 #: A script counts as a language's own from this share of its letters on.
 SCRIPT_SHARE = 0.05
 
-#: Unicode ranges of widely used scripts, as character classes.
-SCRIPTS = {
-    "latin": "A-Za-zª-ɏḀ-ỿ",
-    "greek": "Ͱ-Ͽἀ-῿",
-    "cyrillic": "Ѐ-ԯ",
-    "armenian": "԰-֏",
-    "hebrew": "֐-׿",
-    "arabic": "؀-ۿݐ-ݿ",
-    "devanagari": "ऀ-ॿ",
-    "bengali": "ঀ-৿",
-    "tamil": "஀-௿",
-    "thai": "฀-๿",
-    "georgian": "Ⴀ-ჿ",
-    "hangul": "ᄀ-ᇿ가-힯",
-    "kana": "぀-ヿ",
-    "han": "㐀-䶿一-鿿",
-}
-SCRIPT_PATTERNS = {name: re.compile(f"[{ranges}]") for name, ranges in SCRIPTS.items()}
-
 GRAM_SIZES = (1, 2, 3)
 
 #: Words whose scores a process remembers, and words that it labels at a time.
@@ -64,7 +46,14 @@ def grams(word: str) -> list[str]:
 
 
 def letters_only(word: str) -> str:
-    return word if word.isalpha() else "".join(filter(str.isalpha, word))
+    """The letters of a word, with the vowel signs and accents that belong to them."""
+    return word if word.isalpha() else "".join(c for c in word if c.isalpha() or (c > "\x7f" and category(c)[0] == "M"))
+
+
+@lru_cache(maxsize=1 << 16)
+def script_of_letter(letter: str) -> str:
+    """The first word of the letter's Unicode name, such as LATIN, CYRILLIC, TELUGU or CJK."""
+    return name(letter, "").partition(" ")[0]
 
 
 class LanguageModel:
@@ -84,12 +73,13 @@ class LanguageModel:
             self.logs[rows] = np.log(table[rows] / table[rows].sum(axis=0))
         self.logs -= self.logs.max(axis=1, keepdims=True) if self.languages else 0.0
         self.logs = self.logs.astype(np.float32)
-        letters = {name: np.zeros(len(self.languages)) for name in SCRIPTS}
+        letters: dict[str, np.ndarray] = {}
         for gram, row in self.grams.items():
-            if len(gram) == 1 and (name := script_of(gram)):
-                letters[name] += table[row] - 0.5
+            if len(gram) == 1:
+                script = script_of(gram)
+                letters[script] = letters.get(script, 0.0) + table[row] - 0.5
         total = np.maximum(1.0, sum(letters.values()))
-        self.users = {name: n / total >= SCRIPT_SHARE for name, n in letters.items()}
+        self.users = {script: n / total >= SCRIPT_SHARE for script, n in letters.items()}
         self.forget()
 
     def forget(self) -> None:
@@ -134,12 +124,10 @@ class LanguageModel:
 
 
 def script_of(word: str) -> str | None:
-    """The script of a word's letters: Latin if ASCII, else the first one that matches most of them."""
+    """The script of most of a word's letters; the first of equals."""
     if word.isascii():
-        return "latin" if word else None
-    found = Counter({name: len(pattern.findall(word)) for name, pattern in SCRIPT_PATTERNS.items()})
-    name, n = found.most_common(1)[0]
-    return name if n else None
+        return "LATIN" if word else None
+    return Counter(map(script_of_letter, word)).most_common(1)[0][0]
 
 
 def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -211,7 +199,7 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Lang
         for batch in batches:
             counts: Counter[tuple[str, str]] = Counter()
             for language, text in zip(*(batch.column(n).to_pylist() for n in ("lang", "text")), strict=True):
-                for word, n in Counter(text.lower().split()).items():
+                for word, n in Counter(text.decode("utf-8", "replace").lower().split()).items():
                     for gram in grams(plain) if (plain := letters_only(word)) else ():
                         counts[language, gram] += n
             rows = [(language, gram, n) for (language, gram), n in counts.items()]
@@ -225,7 +213,7 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Lang
     for language, n in labelled.groupBy("lang").count().collect():
         drawn = F.pmod(F.xxhash64("doc_id"), F.lit(n)) < sample_docs
         chosen = chosen | ((F.col("lang") == language) & drawn)
-    counted = labelled.where(chosen).select("lang", "text").mapInArrow(count, "lang string, gram string, n long")
+    counted = labelled.where(chosen).select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(count, "lang string, gram string, n long")
     sums = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     return LanguageModel(dict(zip(zip(sums["lang"], sums["gram"], strict=True), sums["n"], strict=True)))
 
@@ -235,13 +223,13 @@ def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = (
 
     ``score`` is the share of the text's letters in spans of the predicted language, counting only
     scripts that a learned language uses.  A text that is NULL or has no letters is ``und`` with score
-    0.  Spans are counted in words.
+    0.  Spans are counted in words.  Bytes that are not UTF-8 are read as characters that are no letters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
+            texts = [(text or b"").decode("utf-8", "replace") for text in batch.column("text").to_pylist()]
             found, start, held = [], 0, 0
             for stop, text in enumerate(texts, 1):
                 held += len(text) // 4
@@ -255,7 +243,7 @@ def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = (
     kinds = {"lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(span)}
     span_type = T.StructType().add("lang", "string").add("first_word", "long").add("end_word", "long")
     schema = T.StructType([docs.schema[name] for name in columns]).add("lang_pred", "string").add("score", "double")
-    return docs.select(*columns, "text").mapInArrow(label, schema.add("spans", T.ArrayType(span_type)))
+    return docs.select(*columns, F.col("text").cast("binary").alias("text")).mapInArrow(label, schema.add("spans", T.ArrayType(span_type)))
 
 
 def held_out() -> F.Column:
@@ -264,7 +252,11 @@ def held_out() -> F.Column:
 
 
 def with_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The documents of ``docs`` that have letters and one language in at least ``min_score`` of them."""
+    """The documents of ``docs`` that have letters and one language in at least ``min_score`` of them.
+
+    Languages are learned from the labelled documents among them.  Without any, no language is known and
+    no document stays.
+    """
     model = learn_languages(docs.where(~held_out()))
     found = identify(docs.select(F.struct("*").alias("row"), "text"), model, columns=("row",))
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row.*")

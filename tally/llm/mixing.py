@@ -97,28 +97,17 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def first_words(text: str, n: str) -> F.Column:
-    """The start of a text up to its ``n``-th word, white space as it is."""
-    starts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    blank_start = F.col(text).rlike(r"\A[\x20\x09-\x0D]").cast("int")
-    return F.array_join(F.slice(starts, F.lit(1), F.col(n).cast("int") + blank_start), "")
-
-
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with the columns of ``docs``.
+    """The mix itself: each document whole and as often as it is taken, with the columns of ``docs``.
 
-    The document at which a source's budget ends is cut there.  Documents without words are not in
-    the mix.  ``doc_id`` names a document; rows that repeat one are taken as one of them.
+    The document at which a source's budget ends is in the mix if the budget reaches its middle.  Documents
+    without words are not in the mix.  ``doc_id`` names a document; rows that repeat one are taken as one of
+    them.
     """
-    taken = mix(docs, seed).where("taken > 0").groupBy("doc_id").agg(F.max(F.struct("size", "epochs", "part")).alias("take"))
-    copies = F.concat(
-        F.array_repeat("take.size", F.col("take.epochs").cast("int")),
-        F.when(F.col("take.part") > 0, F.array("take.part")).otherwise(F.array().cast("array<bigint>")),
-    )
-    wanted = taken.select(F.col("doc_id").alias("taken_id"), "take.size", F.explode(copies).alias("taken_words"))
-    text = F.when(F.col("taken_words") < F.col("taken_size"), first_words("text", "taken_words")).otherwise(F.col("text"))
-    joined = docs.join(wanted.withColumnRenamed("size", "taken_size"), F.expr("doc_id <=> taken_id"))
-    return joined.withColumn("text", text).select(docs.columns)
+    times = F.col("epochs") + (2 * F.col("part") >= F.col("size")).cast("int")
+    taken = mix(docs, seed).where("size > 0").groupBy("doc_id").agg(F.max(F.struct("size", times.alias("times")))["times"].alias("times"))
+    copies = taken.where("times > 0").select("doc_id", F.explode(F.expr("sequence(1, CAST(times AS INT))")).alias("copy"))
+    return docs.select(F.struct("*").alias("row")).join(copies, F.expr("row.doc_id <=> doc_id")).select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -127,21 +126,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     bounded size that are packed side by side; a group leaves at most a few sequences part-filled.
     """
 
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        first = int(group["group"].iloc[0]) << 32
-        lengths = group["length"].tolist()
+    def place(group: pa.Table) -> pa.Table:
+        first = group.column("group")[0].as_py() << 32
+        lengths = group.column("length").to_pylist()
         sequence, offset = [0] * len(lengths), [0] * len(lengths)
         for number, members in enumerate(best_two_fit(lengths, capacity)):
             filled = 0
             for member in members:
                 sequence[member], offset[member] = first + number, filled
                 filled += lengths[member]
-        return group.drop(columns="group").assign(sequence_id=sequence, offset=offset)
+        placed = group.drop_columns("group").append_column("sequence_id", pa.array(sequence, pa.int64()))
+        return placed.append_column("offset", pa.array(offset, pa.int64()))
 
     groups = -(-pieces.count() // PIECES_PER_GROUP) or 1
     schema = T.StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("piece_id"), F.lit(groups)))
-    return dealt.groupBy("group").applyInPandas(place, schema)
+    return dealt.groupBy("group").applyInArrow(place, schema)
 
 
 def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 TAX_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
-#: Start score of each kind, words before a span that speak for it, and words that speak against it.
+#: Start score of each kind, words near a span that speak for it, and words before it that speak against it.
 CONTEXT = {
     "email": (0.9, re.compile(r"mail|contact|kontakt|correo|courriel", re.I), re.compile(r"example|noreply", re.I)),
     "ip": (0.6, re.compile(r"\bip\b|address|adresse|server|host", re.I), re.compile(r"version|release|\bv\b", re.I)),
@@ -44,7 +44,7 @@ CONTEXT = {
     "iban": (0.8, re.compile(r"iban|bank|konto|cuenta|compte|account", re.I), re.compile(r"serial|part no", re.I)),
     "tax_number": (0.3, re.compile(r"ssn|social security|tax|steuer", re.I), re.compile(r"part no|order", re.I)),
 }
-CONTEXT_CHARS = 40
+CONTEXT_CHARS, CONTEXT_CHARS_AFTER = 40, 20
 CONTEXT_WEIGHT = 0.3
 
 #: Score that a span of another kind than the base ones needs.
@@ -97,8 +97,9 @@ def ibans(text: str) -> Iterator[tuple[int, int]]:
 
 def scored(text: str, kind: str, start: int, end: int) -> Span:
     score, supporting, opposing = CONTEXT[kind]
-    before = text[max(0, start - CONTEXT_CHARS) : start]
-    score += CONTEXT_WEIGHT * (bool(supporting.search(before)) - bool(opposing.search(before)))
+    before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS_AFTER]
+    supported = supporting.search(before) or supporting.search(after)
+    score += CONTEXT_WEIGHT * (bool(supported) - bool(opposing.search(before)))
     return Span(kind, start, end, round(min(1.0, max(0.0, score)), 2))
 
 
@@ -120,19 +121,22 @@ def find_spans(text: str) -> list[Span]:
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
-    """doc_id and found, the spans in each whole text of ``docs``; a NULL text has none."""
+    """doc_id and found, the spans in each whole text of ``docs``; a NULL text has none.
+
+    Each faulty sequence of bytes in a text that is not UTF-8 counts as one character.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
         for batch in batches:
-            found = [[s._asdict() for s in find_spans(text or "")] for text in batch.column("text").to_pylist()]
+            found = [[s._asdict() for s in find_spans((text or b"").decode("utf-8", "replace"))] for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(found, pa.list_(span))], names=["doc_id", "found"]
             )
 
     span = T.StructType().add("kind", "string").add("start", "long").add("end", "long").add("score", "double")
     schema = T.StructType([docs.schema["doc_id"], T.StructField("found", T.ArrayType(span))])
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(search, schema)
 
 
 def count_kind(kind: str) -> Column:

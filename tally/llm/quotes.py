@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tally.llm.corpus import land
 
-#: The marks before a quoted line.
-MARKS = r"^(?:[ \t]*>)+"
+#: The marks before a quoted line.  No pattern here repeats a group, which would take a stack as deep as the text.
+MARKS = r"^[ \t>]*>"
 
 #: Passages are separated by blank lines.
-BLANK_LINES = r"\n[ \t\r]*(?:\n[ \t\r]*)+"
+BLANK_LINES = r"\n[ \t\r]*\n[ \t\r\n]*"
 
 #: Where a sentence ends and another follows, in a text with single spaces.
 SENTENCE_ENDS = r"(?<=[.!?]) "
@@ -28,8 +28,9 @@ def quote_level(line: Column) -> Column:
 
 
 def text_at_level(lines: str, level: Column) -> Column:
-    """The lines of one quote level without their marks, and blank lines where others stood."""
-    return F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["text"]).otherwise("")), "\n")
+    """The lines of one quote level without their marks, and a blank line where others stood between them."""
+    own = F.filter(lines, lambda line: line["level"] == level)
+    return F.array_join(F.transform(own, lambda line: F.concat(F.when(line["apart"], "\n").otherwise(""), line["text"])), "\n")
 
 
 def pieces_of(text: Column) -> Column:
@@ -57,9 +58,14 @@ def read_levels(messages: DataFrame) -> DataFrame:
         lambda line: F.struct(quote_level(line).alias("level"), F.regexp_replace(line, MARKS + " ?", "").alias("text")),
     )
     split = messages.select("message_id", lines.alias("lines"))
-    deepest = F.array_max(F.transform("lines", lambda line: line["level"]))
+    apart = F.zip_with(  # whether a line follows one of another level
+        "lines",
+        F.concat(F.slice("lines", 1, 1), F.slice("lines", F.lit(1), F.size("lines") - 1)),
+        lambda line, before: line.withField("apart", line["level"] != before["level"]),
+    )
+    split = split.select("message_id", apart.alias("lines"))
     levels = F.transform(
-        F.sequence(F.lit(0), deepest),
+        F.array_sort(F.array_distinct(F.transform("lines", lambda line: line["level"]))),
         lambda level: F.struct(level.alias("level"), pieces_of(text_at_level("lines", level)).alias("pieces")),
     )
     own = F.regexp_replace(text_at_level("lines", F.lit(0)), r"\A\s+|\s+\z", "")
@@ -137,6 +143,7 @@ def answered_messages(levels: DataFrame) -> DataFrame:
     )
     own = pieces.where("level = 0")
     written = own.groupBy("hash").agg(F.min("message_id").alias("writer"), (F.count("*") > 1).alias("repeated"))
+    written = land(written, "written-pieces")  # stored, so that Spark can split a piece that many quote
     known = land(pieces.where("level > 0").join(written, "hash").where("writer < message_id"), "known-quotes")
 
     match = F.struct("sure", (-F.col("level")).alias("nearness"), "single", "context", "size", "writer")

@@ -155,8 +155,11 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate component: the one with the smallest doc_id."""
-    return with_ids(docs, near_copies(docs).where("doc_id <=> component_id"))
+    """One document of each near-duplicate component: the one with the smallest doc_id.
+
+    Documents without a doc_id cannot be told apart, so all of them stay.
+    """
+    return with_ids(docs, near_copies(docs).where("doc_id = component_id OR doc_id IS NULL"))
 
 
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

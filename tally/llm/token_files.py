@@ -7,14 +7,13 @@ joins documents that run from one block into the next.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm.corpus import documents
@@ -79,17 +78,13 @@ def read_blocks(packed: bytes, block_bytes: int) -> Iterator[bytes]:
         yield block
 
 
-def is_gzipped(spark: SparkSession, path: str) -> bool:
-    file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
-    try:
-        return (stream.read(), stream.read()) == (0x1F, 0x8B)
-    finally:
-        stream.close()
+def read_whole(path: str, length: str, limit: int) -> Column:
+    """Whether one task reads the whole file: it is small, or its name says that it is gzipped."""
+    return (F.col(length) <= limit) | F.col(path).endswith(".gz")
 
 
-def ends_in_parts(spark: SparkSession, paths: list[str], end_id: int) -> DataFrame:
-    """The places of the end ids in large plain files: file, block, ends and stop, the ids in the file.
+def ends_in_parts(spark: SparkSession, path: str, end_id: int, limit: int) -> DataFrame:
+    """The places of the end ids in plain files above ``limit`` bytes: file, block, ends and stop, the ids in the file.
 
     Spark's text reader shares a file between tasks.  Its lines end here at the high byte of the end
     id, so an end id is a line that ends with the low byte, if it starts at an even place.  The places
@@ -126,9 +121,10 @@ def ends_in_parts(spark: SparkSession, paths: list[str], end_id: int) -> DataFra
     lines = (
         spark.read.option("lineSep", chr(high))
         .option("encoding", "ISO-8859-1")
-        .text([re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in paths])
+        .text(path)
+        .where(~read_whole("_metadata.file_path", "_metadata.file_size", limit))
         .select(
-            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("part"),
             F.col("_metadata.file_size").alias("size"),
             F.col("value").cast("binary").alias("line"),
@@ -170,10 +166,10 @@ def document_lengths(
 ) -> DataFrame:
     """A row per document of the token files under ``path``.
 
-    Returns file, document (its place in the file, from 0), start (ids before it in the file),
+    Returns file (its full path), document (its place in the file, from 0), start (ids before it in the file),
     n_tokens (without the end id) and ended: false for ids after the last end id of a file, which
-    are a document that was cut off.  An empty file has no documents.  Gzipped files, and plain ones of
-    up to ``whole_file_bytes``, are read by one task each.
+    are a document that was cut off.  An empty file has no documents.  Gzipped files, whose names end
+    in ``.gz`` and which may have 2 GB at most, and plain ones of up to ``whole_file_bytes`` are read by one task each.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +195,8 @@ def document_lengths(
         )
 
     files = spark.read.format("binaryFile").load(path)
-    large = [r.path for r in files.where(F.col("length") > whole_file_bytes).select("path").collect()]
-    plain = [file for file in large if not is_gzipped(spark, file)]
-    whole = files.where(F.col("length") <= whole_file_bytes) if plain else files
-    gzipped = sorted(set(large) - set(plain))
-    if plain and gzipped:
-        whole = whole.union(spark.read.format("binaryFile").load(gzipped).select(whole.columns))
-    blocks = whole.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content").mapInArrow(
+    whole = read_whole("path", "length", whole_file_bytes)
+    blocks = files.where(whole).select(F.col("path").alias("file"), "content").mapInArrow(
         search, "file string, block long, n_ids long, ends array<long>"
     )
     in_order = Window.partitionBy("file").orderBy("block")
@@ -217,8 +208,8 @@ def document_lengths(
         F.transform("ends", lambda end: end + F.col("first")).alias("ends"),
         (F.col("first") + F.col("n_ids")).alias("stop"),
     )
-    if plain:
-        ends = ends.union(ends_in_parts(spark, plain, end_id))
+    if not files.where(~whole).select("path").isEmpty():
+        ends = ends.union(ends_in_parts(spark, path, end_id, whole_file_bytes))
     placed = ends.select(
         "file",
         "ends",

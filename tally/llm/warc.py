@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.corpus import PAGES
+from tally.llm.corpus import PAGES, land
 from tally.plans.tables import load
 from tally.workspace import fresh_dir
 
@@ -98,6 +98,7 @@ def page_records(page: dict, date: str, segment_bytes: int) -> Iterator[bytes]:
                 "WARC-Type": "continuation",
                 "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
                 "WARC-Date": date,
+                "WARC-Target-URI": page["url"],
                 "WARC-Segment-Origin-ID": record_id,
             }
         last = start + segment_bytes >= len(block)
@@ -128,6 +129,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
         .where("n > 1")
     )
+    repeated = land(repeated, "repeated-payloads")  # stored, so that Spark can split a payload with many pages
     (
         hashed.join(repeated, "digest", "left")
         .withColumn("refers_to", F.expr("CASE WHEN NOT page_id <=> first_id THEN first_id END"))
@@ -185,7 +187,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Returns page_id, record_type, refers_to, digest (as written), payload_bytes and payload.  Payload
     and size are NULL if a segment is missing or the length is wrong.  A revisit has the size of the
-    payload that it stands for, and an empty payload.
+    payload that it stands for, and an empty payload.  Spark hands over each file whole, so a file may have
+    2 GB at most.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ def plain_measures(text):
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="ab é#*\n\t\x85", max_size=60))
 def test_measures_equal_a_plain_count(text):
-    assert host_rules.measure(text) == plain_measures(text)
+    assert host_rules.measure(text.encode()) == plain_measures(text)
 
 
 def test_stored_documents(spark, small_dir):
@@ -47,6 +47,11 @@ def test_a_bad_host_loses_its_good_documents_and_a_small_one_gets_the_benefit_of
     assert all(kept[i] for i in range(40)) and kept[900] and kept[902] and not kept[901]
 
 
+def test_text_that_is_not_utf_8(spark):
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61ff2062' AS STRING) AS text, 'a' AS source")
+    assert [(r.n_words, r.word_chars) for r in host_rules.judge(docs).collect()] == [(2, 3)]
+
+
 def test_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert host_rules.judge(empty).collect() == []

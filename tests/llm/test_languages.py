@@ -7,6 +7,7 @@ import pytest
 from tally.llm.languages import (
     LanguageModel,
     best_path,
+    held_out,
     identify,
     label_texts,
     learn_languages,
@@ -87,6 +88,25 @@ def test_words_are_scored_alike_after_forgetting(monkeypatch):
     assert label_texts(model, ["x x y y y", "y"]) == first
 
 
+def test_languages_of_any_script_are_known(spark):
+    # short texts made up for the test, in scripts that put vowel signs after their letters
+    texts = {
+        "te": "నేను రోజూ ఉదయం పార్కులో నడుస్తాను మరియు తరువాత పుస్తకం చదువుతాను",
+        "km": "ខ្ញុំ ដើរ លេង ក្នុង សួន រាល់ ព្រឹក ហើយ អាន សៀវភៅ",
+        "am": "እኔ በየቀኑ ጠዋት በፓርኩ ውስጥ እሄዳለሁ ከዚያም መጽሐፍ አነባለሁ",
+        "en": TEXTS["en"],
+    }
+    rows = [(i, text, lang) for i, (lang, text) in zip([0, 1, 7, 9], texts.items(), strict=True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.lang_pred for r in identify(docs, learn_languages(docs)).collect()} == set(texts)
+    assert sorted(r.lang for r in with_known_language(docs.where(~held_out())).collect()) == sorted(r.lang for r in docs.where(~held_out()).collect())
+
+
+def test_text_that_is_not_utf_8(spark, model):
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'74686520ff646f67' AS STRING) AS text")
+    assert identify(docs, model).first().lang_pred == "en"
+
+
 def test_documents_without_a_language_go(spark):
     ids = [0, 1, 7]  # none of them held out
     rows = [(i, text, lang, 0) for i, (lang, text) in zip(ids, TEXTS.items(), strict=True)]

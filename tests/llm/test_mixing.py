@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -64,17 +64,19 @@ def test_tables_without_words(spark):
     assert mixing.mixed_documents(frame).collect() == []
 
 
-def test_the_mix_holds_the_words_taken(spark):
+def test_the_mix_holds_whole_documents_near_the_words_taken(spark):
     docs = [(i, f" \n{i} two\tthree " + "w " * i, "abc"[i % 3], i, 0) for i in range(30)] + [(None, "no id", "a", 0, 0)]
-    frame = spark.createDataFrame(docs, "doc_id long, text string, source string, size int, part int")
-    taken = {r.doc_id: r.taken for r in mixing.mix(frame).collect()}
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string, taken_id int, times int")
+    taken = {r.doc_id: (r.taken, r.size) for r in mixing.mix(frame).collect()}
     mixed = mixing.mixed_documents(frame)
-    assert mixed.schema.names == frame.schema.names
-    words, originals = defaultdict(int), {d[0]: d[1] for d in docs}
-    for r in mixed.collect():
-        words[r.doc_id] += len(r.text.split())
-        assert originals[r.doc_id].startswith(r.text)
-    assert words == {doc_id: n for doc_id, n in taken.items() if n}
+    assert mixed.schema == frame.schema
+    rows = Counter(map(tuple, mixed.collect()))
+    assert set(rows) <= set(docs)
+    assert all(rows[doc] == taken[doc[0]][0] / taken[doc[0]][1] for doc in docs if taken[doc[0]][0] % taken[doc[0]][1] == 0)
+    for source in "abc":
+        own = [doc for doc in docs if doc[2] == source]
+        gap = sum(rows[doc] * taken[doc[0]][1] - taken[doc[0]][0] for doc in own)
+        assert abs(gap) <= max(taken[doc[0]][1] for doc in own) / 2
 
 
 def test_rows_that_share_an_id_are_taken_alike_in_any_row_order(spark):

@@ -59,6 +59,12 @@ def test_odd_rows(spark, monkeypatch, per_group):
     check_sequences(rows, 8)
 
 
+def test_large_ids_beside_a_missing_one_stay_exact(spark):
+    ids = [1152921504606846977, None, 2**63 - 1, -(2**53) - 1]
+    docs = spark.createDataFrame([(i, "word") for i in ids], "doc_id long, text string")
+    assert {r.doc_id for r in packing.pack_table(docs).collect()} == set(ids)
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_table(empty).collect() == []

@@ -90,3 +90,9 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, 1), (1, "", 2), (1, "", 2)], "doc_id long, text string, found int")
     assert [r.found for r in personal_data(docs).collect()] == [[], [], []]
     assert personal_data(docs.limit(0)).collect() == []
+    faulty = spark.sql("SELECT 1L AS doc_id, CAST(X'ffff20612b3140622e6364' AS STRING) AS text")  # two bad bytes, then a+1@b.cd
+    assert [(s.kind, s.start, s.end) for s in personal_data(faulty).first().found] == [("email", 3, 11)]
+
+
+def test_words_after_a_number_speak_for_it():
+    assert [s.kind for s in find_spans("123-45-6789 (SSN)")] == ["tax_number"]  # a made-up number

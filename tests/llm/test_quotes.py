@@ -90,5 +90,12 @@ def test_long_threads_take_few_rounds(spark):
     assert {tuple(r) for r in thread_places(replies).collect()} == {(i, 0, i) for i in range(200)}
 
 
+def test_a_line_of_countless_marks(spark):
+    # messages made up for the test
+    messages = [(1, "Hello there."), (2, ">" * 100_000 + " deep\n" + "short line\n" * 1000 + "> Hello there.")]
+    found = {r.message_id: r.reply_to for r in conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()}
+    assert found == {1: None, 2: 1}
+
+
 def test_an_empty_table(spark):
     assert conversations(spark.createDataFrame([], "message_id long, text string")).collect() == []

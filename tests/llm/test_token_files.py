@@ -40,7 +40,7 @@ def test_files_of_other_writers(spark, tmp_path, block, packed):
             content = b"".join(gzip.compress(content[i : i + 3]) for i in range(0, len(content), 3))
         (tmp_path / f"{number}.bin").write_bytes(content)
     rows = document_lengths(spark, str(tmp_path), end_id=9, block_tokens=block).collect()
-    assert sorted((r.file, r.document, r.start, r.n_tokens, r.ended) for r in rows) == [
+    assert sorted((r.file.rpartition("/")[2], r.document, r.start, r.n_tokens, r.ended) for r in rows) == [
         ("0.bin", 0, 0, 0, True),
         ("0.bin", 1, 1, 2, True),
         ("0.bin", 2, 4, 0, True),
@@ -58,14 +58,23 @@ def test_large_plain_files_are_shared_between_tasks(spark, tmp_path, end_id):
     files = [some, np.append(some[::-1], 300), [0xBBEF, 0x09BF, end_id, 7], [end_id] * 70, [300] * 70]
     for number, ids in enumerate(files):
         (tmp_path / f"{number} [a].bin").write_bytes(np.array(ids, "<u2").tobytes())
-    (tmp_path / "packed.bin").write_bytes(gzip.compress(np.array(some, "<u2").tobytes()))
+    (tmp_path / "packed.bin.gz").write_bytes(gzip.compress(np.array(some, "<u2").tobytes()))
     whole = document_lengths(session, str(tmp_path), end_id)
     shared = document_lengths(session, str(tmp_path), end_id, whole_file_bytes=0)
     assert sorted(shared.collect()) == sorted(whole.collect())
-    parts = ends_in_parts(session, [str(tmp_path / "0 [a].bin")], end_id)
+    parts = ends_in_parts(session, str(tmp_path), end_id, limit=0).where("file LIKE '%/0 [a].bin'")
     assert parts.count() >= 9
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_equal_names_in_two_folders_are_two_files(spark, tmp_path, whole_file_bytes):
+    for year, ids in ((1, [5, 9, 5, 5, 9]), (2, [5, 5, 5, 9])):
+        (tmp_path / f"year={year}").mkdir()
+        (tmp_path / f"year={year}" / "x.bin").write_bytes(np.array(ids, "<u2").tobytes())
+    rows = document_lengths(spark, str(tmp_path), end_id=9, whole_file_bytes=whole_file_bytes).collect()
+    assert sorted((r.file.split("/")[-2], r.start, r.n_tokens) for r in rows) == [("year=1", 0, 1), ("year=1", 2, 2), ("year=2", 0, 3)]
+
+
 def test_an_empty_table_gives_no_documents(spark, out):
     write_token_files(spark.createDataFrame([], "text string"), out + "/tokens")
     assert document_lengths(spark, out + "/tokens").collect() == []
