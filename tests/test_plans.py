@@ -8,9 +8,21 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tally.plans import customers, marks, order_history, order_text, orders, profiles, residents, sequences, shoppers
+from tally.plans import (
+    customers,
+    marks,
+    order_history,
+    order_text,
+    orders,
+    profiles,
+    residents,
+    revenue,
+    sequences,
+    shoppers,
+)
 
 TABLES = ["shoppers", "shopper_json", "shop_orders", "order_text", "exam_marks", "resident_records", "seq_bounds"]
+TABLES += ["profile_arrivals", "lineitem", "orders", "customer", "nation", "region"]
 
 # Each job with the DuckDB SQL that states its result over the same Parquet tables.
 CHECKED = [
@@ -69,6 +81,8 @@ CHECKED = [
     (customers.customer_overview, customers.CUSTOMER_OVERVIEW_SQL),
     (customers.city_market_share, customers.CITY_MARKET_SHARE_SQL),
     (marks.marks_grade_audit, marks.MARKS_GRADE_AUDIT_SQL),
+    (profiles.customer_master_refresh, profiles.CUSTOMER_MASTER_REFRESH_SQL),
+    (profiles.order_profile_at_time, profiles.ORDER_PROFILE_AT_TIME_SQL),
 ]
 
 
@@ -210,3 +224,11 @@ def test_conditional_counts_for_a_status_that_never_occurs(spark, small_dir):
 
 def test_conditional_total_for_a_missing_sirname_is_null(spark, small_dir):
     assert marks.marks_conditional_total(spark, small_dir, sirname="Nowhere").first().new_col_1 is None
+
+
+def test_revenue_matches_sql(spark, dataset):
+    """Sums of fractions depend a little on their order, so they are compared to the cent."""
+    data_dir, con = dataset
+    rows = {tuple(r)[:5]: r.revenue for r in revenue.revenue_report(spark, data_dir).collect()}
+    want = {r[:5]: r[5] for r in con.execute(revenue.REVENUE_REPORT_SQL).fetchall()}
+    assert rows == pytest.approx(want, abs=0.005, rel=1e-12)
