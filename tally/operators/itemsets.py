@@ -36,7 +36,7 @@ def frequent_itemsets(entries: DataFrame, min_baskets: int = 10, min_share: floa
     support = min(1.0, (least - 0.5) / n_baskets)  # half a basket less, so that rounding excludes none
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
     found = model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= least))
-    found = found.select(F.array_sort("items").alias("items"), F.col("freq").alias("n_baskets"))
+    found = found.select(F.array_sort("items").alias("items"), F.col("freq").alias("n_baskets")).checkpoint()
     by_chance = (
         found.select("items", F.explode("items").alias("item")).join(single, "item").groupBy("items").agg(F.product("item_share").alias("chance"))
     )
