@@ -12,6 +12,7 @@ from tally.operators.aggregates import (
 from tally.operators.dedup import distinct_with_copies, latest_per_key, repeated_keys
 from tally.operators.ordered import with_previous
 from tally.operators.profile import table_profile
+from tally.operators.ranges import distinct_in_ranges, summarise_days
 from tally.operators.reshape import (
     equality_flag,
     fields_per_row,
@@ -30,6 +31,7 @@ __all__ = [
     "audit_rows",
     "audit_table",
     "count_where",
+    "distinct_in_ranges",
     "distinct_with_copies",
     "equality_flag",
     "fields_per_row",
@@ -46,6 +48,7 @@ __all__ = [
     "rename_positional",
     "repeated_keys",
     "sum_where",
+    "summarise_days",
     "table_profile",
     "top_per_group",
     "with_previous",

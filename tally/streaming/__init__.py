@@ -19,16 +19,22 @@ from tally.streaming.order_log import (
     start_latest_states,
     start_status_counts,
 )
+from tally.streaming.visits import event_stream, read_sessions, start_sessions
+from tally.streaming.watch import profile_line_stream, read_profile_watch, start_profile_watch
 
 __all__ = [
     "CUSTOMER_PROFILE_SCHEMA",
     "ORDER_LOG_SCHEMA",
+    "event_stream",
     "landed_order_text",
     "merge_latest_states",
     "order_log_stream",
+    "profile_line_stream",
     "read_daily_counts",
     "read_enriched_orders",
     "read_late_counts",
+    "read_profile_watch",
+    "read_sessions",
     "read_states",
     "read_status_counts",
     "start_daily_counts",
@@ -36,5 +42,7 @@ __all__ = [
     "start_latest_states",
     "start_order_text_ingest",
     "start_profile_ingest",
+    "start_profile_watch",
+    "start_sessions",
     "start_status_counts",
 ]
