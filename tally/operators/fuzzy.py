@@ -26,6 +26,9 @@ def closest_names(written: DataFrame, known: DataFrame) -> DataFrame:
     With one piece more than there may be slips, a matching name has one piece of the known one unharmed,
     shifted by no more letters than were added or dropped before it.  So names meet by pieces, not
     all with all.  Equal names of a block are looked up once, however many people share them.
+
+    Either side holds a name once for each of its pieces, many times its size as stored, from which Spark
+    would choose to send it whole to every task.  So both sides are dealt out by piece.
     """
     lengths = F.expr(f"sequence(greatest(0, n - {MAX_DISTANCE}), n + {MAX_DISTANCE})")
     shifts, pieces = F.expr(f"sequence(-{MAX_DISTANCE}, {MAX_DISTANCE})"), F.expr(f"sequence(0, {MAX_DISTANCE})")
@@ -53,7 +56,7 @@ def closest_names(written: DataFrame, known: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        looked_up.join(people, ["block", "length", "number", "piece"])
+        looked_up.join(people.hint("merge"), ["block", "length", "number", "piece"])
         .select("block", "name", "known_name", "n_people", "person_id")
         .withColumn("distance", F.levenshtein("name", "known_name", MAX_DISTANCE))
         .where("distance >= 0")

@@ -111,3 +111,10 @@ def test_closest_names(spark):
         spark.createDataFrame(known, "person_id long, block string, name string"),
     ).collect()
     assert {(r.block, r.name): (r.distance, r.n_people, r.person_id) for r in found} == want and len(found) == len(want)
+
+
+def test_pieces_of_names_are_not_sent_whole_to_every_task(spark):
+    names = spark.range(40).selectExpr("id AS person_id", "CAST(id % 3 AS STRING) AS block", "concat('name ', id) AS name")
+    found = closest_names(names.drop("person_id"), names)
+    assert len(found.collect()) == 40
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
