@@ -43,9 +43,12 @@ def start_profile_watch(
     one record.  Lines that are not whole JSON objects, or name no customer, match nothing.
 
     Both sides are remembered only until the slower feed has passed the time in which they can match.  A
-    customer's order records are shared between ``spread`` tasks, each of which holds the customer's few
-    profile lines, so one busy customer does not hold up a batch.
+    customer's order records are shared between ``spread`` tasks, each of which holds the customer's
+    profile lines, so one busy customer does not hold up a batch.  Time is cut into spans as long as
+    ``within``: an order record meets only the lines of its own span and the one before, so a customer
+    with many of both costs no more than what can match.
     """
+    span = F.expr(f"unix_micros(timestamp_micros(0) + INTERVAL {within})")
     key = ["order_id", "loaded_at", "ordered"]
     records = (
         orders.where("customer_id IS NOT NULL")
@@ -53,6 +56,7 @@ def start_profile_watch(
         .withWatermark("ordered", late_by)
         .dropDuplicates(key)
         .withColumn("part", F.pmod(F.xxhash64("order_id"), F.lit(spread)).cast("int"))
+        .withColumn("span", F.floor(F.unix_micros("ordered") / span))
     )
     profile = F.when(is_json_object("value"), F.from_json("value", CUSTOMER_PROFILE_SCHEMA))
     changes = (
@@ -65,11 +69,14 @@ def start_profile_watch(
         .where("changed_id IS NOT NULL")
         .withWatermark("changed", late_by)
         .withColumn("changed_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        .withColumn("first_span", F.floor(F.unix_micros("changed") / span))
+        .withColumn("changed_span", F.explode(F.array("first_span", F.col("first_span") + 1)))
     )
     matches = records.join(
         changes,
         (F.col("customer_id") == F.col("changed_id"))
         & (F.col("part") == F.col("changed_part"))
+        & (F.col("span") == F.col("changed_span"))
         & (F.col("ordered") >= F.col("changed"))
         & (F.col("ordered") < F.col("changed") + F.expr(f"INTERVAL {within}")),
     )

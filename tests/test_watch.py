@@ -73,3 +73,17 @@ def test_both_feeds_are_forgotten_once_they_cannot_match(spark, out):
     query.awaitTermination()
     kept = {o["operatorName"]: o["numRowsTotal"] for o in query.lastProgress["stateOperators"]}
     assert 0 < kept["symmetricHashJoin"] < 12 and kept["dedupe"] < 6
+
+
+def test_a_busy_customers_records_meet_only_the_lines_of_their_time(spark, out):
+    """Made-up feeds of one customer: the join's keys must part days, or all records would meet all lines."""
+    orders = [(i, T0, 1, "S1", T0 + i * DAY / 2) for i in range(40)]
+    lines = [(i, T0 + i * DAY, '{"customer_id": 1}') for i in range(20)]
+    inbox, news, target = (os.path.join(out, p) for p in ("orders", "profiles", "table"))
+    deliver(spark, inbox, orders, ORDER_LOG_SCHEMA)
+    deliver(spark, news, lines, PROFILE_ARRIVAL_SCHEMA)
+    query = start_profile_watch(order_log_stream(spark, inbox), profile_line_stream(spark, news), target, os.path.join(out, "ckpt"))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "span" in next(line for line in plan.splitlines() if "StreamingSymmetricHashJoin" in line).split("]")[0]
+    assert sorted(map(tuple, read_profile_watch(spark, target).collect()), key=repr) == brute_force(orders, lines)
