@@ -5,6 +5,8 @@ import pytest
 from tally.__main__ import available_jobs
 
 TABLES = ["shoppers", "shopper_json", "shop_orders", "order_text", "exam_marks", "resident_records", "seq_bounds"]
+TABLES += ["profile_arrivals", "counter_cards", "embeddings", "events"]
+TABLES += ["part", "supplier", "customer", "orders", "lineitem", "nation", "region"]
 
 
 @pytest.fixture(scope="module")
