@@ -3,14 +3,26 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.validation import broadcast_key_limit
 from tally.workspace import ensure_checkpoint_dir
 
 
+def _sent_if_small(table: DataFrame, n_keys: int) -> DataFrame:
+    """``table``, to be broadcast if its keys fit the session's threshold."""
+    return F.broadcast(table) if n_keys <= broadcast_key_limit(table.sparkSession) else table
+
+
+def _with_one_more(baskets: DataFrame) -> DataFrame:
+    """Each set in ``items`` with each item of ``rest``, and what the basket holds before that item."""
+    one_more = baskets.select("items", "rest", "n", F.posexplode("rest").alias("before", "item")).where("before > 0")
+    return one_more.select(F.concat("items", F.array("item")).alias("items"), F.expr("slice(rest, 1, before)").alias("rest"), "n")
+
+
 def frequent_itemsets(entries: DataFrame, min_baskets: int = 10, min_share: float = 0.0) -> DataFrame:
     """Sets of two or more items that many baskets of ``entries`` (basket, item) hold together.
 
@@ -20,27 +32,31 @@ def frequent_itemsets(entries: DataFrame, min_baskets: int = 10, min_share: floa
 
     Items that are rare on their own cannot be in a frequent set and leave first.  The others are at most
     the average basket's size divided by ``min_share``, so one huge basket stays small.  Sets then grow from
-    their rarest item on, and Spark deals the items and what baskets hold before them to its tasks.
+    their rarest item on, by one item a pass.  A pass keeps, for each frequent set, what baskets hold before
+    it and may still join it; baskets that are alike in that are counted as one row.
     """
     ensure_checkpoint_dir(entries.sparkSession)
     pairs = entries.where("basket IS NOT NULL AND item IS NOT NULL").select("basket", "item").distinct().checkpoint()
     n_all = pairs.select("basket").distinct().count()
     least = max(min_baskets, math.ceil(round(n_all * min_share, 6)))
-    single = pairs.groupBy("item").agg((F.count("*") / n_all).alias("item_share"), F.count("*").alias("n")).where(F.col("n") >= least)
-    single = single.drop("n").checkpoint()
-    baskets = pairs.join(single, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    baskets = baskets.where(F.size("items") > 1).checkpoint()
-    n_baskets = baskets.count()
-    if not n_baskets:
-        return baskets.selectExpr("items", "0 AS n_items", "0L AS n_baskets", "0D AS share", "0D AS lift")
-    support = min(1.0, (least - 0.5) / n_baskets)  # half a basket less, so that rounding excludes none
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
-    found = model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= least))
-    found = found.select(F.array_sort("items").alias("items"), F.col("freq").alias("n_baskets")).checkpoint()
-    by_chance = (
-        found.select("items", F.explode("items").alias("item")).join(single, "item").groupBy("items").agg(F.product("item_share").alias("chance"))
-    )
+    single = pairs.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= least).orderBy(F.desc("n"))
+    single = single.select("item", F.monotonically_increasing_id().alias("code"), (F.col("n") / n_all).alias("item_share")).checkpoint()
+    codes = _sent_if_small(single.select("item", "code"), single.count())
+    baskets = pairs.join(codes, "item").groupBy("basket").agg(F.array_sort(F.collect_list("code")).alias("rest"))
+    baskets = baskets.where(F.size("rest") > 1).groupBy("rest").agg(F.count("*").alias("n")).checkpoint()
+    grown = _with_one_more(baskets.withColumn("items", F.array().cast("array<bigint>")))
+    found = []
+    while True:
+        joint = grown.select("items", "n", F.explode("rest").alias("item")).groupBy("items", "item").agg(F.sum("n").alias("n_baskets"))
+        joint = joint.where(F.col("n_baskets") >= least).checkpoint()
+        found.append(joint.select(F.concat("items", F.array("item")).alias("codes"), "n_baskets"))
+        n_found = joint.count()
+        if not n_found:
+            break
+        joining = _sent_if_small(joint.groupBy("items").agg(F.collect_list("item").alias("joining")), n_found)
+        grown = grown.join(joining, "items").withColumn("rest", F.array_intersect("rest", "joining"))
+        grown = _with_one_more(grown).groupBy("items", "rest").agg(F.sum("n").alias("n")).checkpoint()
+    sets = reduce(DataFrame.unionByName, found).withColumn("code", F.explode("codes")).join(single, "code")
+    sets = sets.groupBy("codes", "n_baskets").agg(F.array_sort(F.collect_list("item")).alias("items"), F.product("item_share").alias("chance"))
     share = F.col("n_baskets") / n_all
-    return found.join(by_chance, "items").select(
-        "items", F.size("items").alias("n_items"), "n_baskets", share.alias("share"), (share / F.col("chance")).alias("lift")
-    )
+    return sets.select("items", F.size("items").alias("n_items"), "n_baskets", share.alias("share"), (share / F.col("chance")).alias("lift"))

@@ -47,6 +47,16 @@ def test_a_huge_basket_and_none(spark):
     assert frequent_itemsets(entries.limit(0)).collect() == []
 
 
+def test_long_sets_in_mixed_company(spark):
+    rng = random.Random(5)
+    baskets = {i: set("abcdef"[: rng.randint(3, 6)]) | set(rng.sample("uvwxyz0123456789", 3)) for i in range(80)}
+    rows = [(basket, item) for basket, items in baskets.items() for item in items]
+    found = frequent_itemsets(spark.createDataFrame(rows, "basket long, item string"), 12).collect()
+    want = plain_sets(baskets, 12)
+    assert {tuple(r["items"]): (r.n_baskets, r.share, r.lift) for r in found} == want and len(found) == len(want)
+    assert max(map(len, want)) >= 6
+
+
 def test_peaks_of_open_intervals(spark):
     rng = random.Random(3)
     moment = lambda: START + rng.choice([dt.timedelta(hours=12), dt.timedelta(minutes=7), DAY]) * rng.randint(0, 12)
