@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions import clean_code
-from tally.operators.ordered import with_next, with_previous
+from tally.operators.ordered import keys_fit_tasks, with_next, with_previous
 from tally.plans.tables import ORDER_LOG, load
 from tally.workspace import fresh_dir
 
@@ -16,11 +16,20 @@ def status_periods(log: DataFrame) -> DataFrame:
 
     Statuses are compared trimmed and upper-cased, NULL being one of them.  Arrivals that leave the
     status as it was start no new period.
+
+    The log is partitioned and sorted by order once, which serves every step.  Only if some order fills a
+    task are copies combined before the shuffle and histories cut by day.
     """
-    arrivals = log.select("order_id", "loaded_at", clean_code("order_status").alias("order_status")).distinct()
+    arrivals = log.select("order_id", "loaded_at", clean_code("order_status").alias("order_status"))
+    whole = keys_fit_tasks(log, "order_id")
+    if whole:
+        copies = Window.partitionBy("order_id", "loaded_at", "order_status").orderBy("loaded_at")
+        arrivals = arrivals.repartition("order_id").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    else:
+        arrivals = arrivals.distinct()
     started = F.col("previous_loaded_at").isNull() | ~F.col("order_status").eqNullSafe(F.col("previous_order_status"))
-    starts = with_previous(arrivals, "order_id", "loaded_at", ["order_status"]).where(started)
-    return with_next(starts, "order_id", "loaded_at", ["order_status"]).select(
+    starts = with_previous(arrivals, "order_id", "loaded_at", ["order_status"], whole_keys=whole).where(started)
+    return with_next(starts, "order_id", "loaded_at", ["order_status"], whole_keys=whole).select(
         "order_id",
         "order_status",
         F.col("loaded_at").alias("valid_from"),

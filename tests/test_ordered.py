@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tally.operators.ordered import with_previous
+from tally.operators.ordered import keys_fit_tasks, with_next, with_previous
+from tally.plans.order_history import status_periods
 
 T0 = dt.datetime(2022, 1, 1)
 
@@ -47,3 +48,33 @@ def test_a_hot_key_is_split_by_period(spark):
 def test_rows_without_a_key_have_no_previous_row(spark):
     df = spark.createDataFrame([(None, T0), (None, T0 + dt.timedelta(hours=1))], "k long, t timestamp_ntz")
     assert [r.previous_t for r in with_previous(df, "k", "t").collect()] == [None, None]
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_neighbours_of_odd_keys_and_times(spark, whole):
+    # Made-up arrivals: ties, a row without a time, rows without a key and a key with one row.
+    rows = [(1, None, "A"), (1, T0, "A"), (1, T0, "B"), (1, T0 + dt.timedelta(days=9), None), (2, T0, "A"), (None, T0, "A"), (None, T0, "B")]
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, s string")
+    found = {(r.k, r.t, r.s): (r.next_t, r.next_s) for r in with_next(df, "k", "t", ["s"], whole_keys=whole).collect()}
+    ends = dict.fromkeys(rows, (None, None))
+    assert found == ends | {rows[1]: rows[2][1:], rows[2]: rows[3][1:]}
+    found = {(r.k, r.t, r.s): (r.previous_t, r.previous_s) for r in with_previous(df, "k", "t", ["s"], whole_keys=whole).collect()}
+    assert found == ends | {rows[1]: rows[0][1:], rows[2]: rows[1][1:], rows[3]: rows[2][1:]}
+
+
+def shuffled_by(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.partition("hashpartitioning")[2] for line in plan.splitlines() if "Exchange" in line]
+
+
+def test_status_periods_move_the_log_once_unless_an_order_fills_a_task(spark):
+    # Made-up logs; in the second, one order holds a fifth of the rows.
+    arrival = ["timestamp_ntz'2022-01-01' + make_dt_interval(0, 0, id) AS loaded_at", "string(id % 7 DIV 3) AS order_status"]
+    log = spark.range(80_000).selectExpr("id % 30000 AS order_id", *arrival)
+    hot = log.unionByName(spark.range(20_000).selectExpr("-1L AS order_id", *arrival))
+    assert keys_fit_tasks(log, "order_id") and keys_fit_tasks(log.limit(0), "order_id") and not keys_fit_tasks(hot, "order_id")
+    (only,) = shuffled_by(status_periods(log))
+    assert only.startswith("(order_id") and only.count("#") == 1
+    several = shuffled_by(status_periods(hot))
+    assert len(several) == 5 and all(keys.count("#") > 1 for keys in several)
+    same_rows(status_periods(hot).where("order_id >= 0"), status_periods(log))
