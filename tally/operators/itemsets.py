products_bought_together: shuffle baskets only while they can still grow a set

Symptom: products_bought_together wrote 60 MB of shuffle data for 0.6M order lines, and 495 MB for 7.2M lines with parts drawn at random.
Evidence: Each pass grouped and shuffled the baskets before dropping items that can't join; most of those rows could not grow a set any more. Distinct lines, basket count and baskets were each shuffled in full.
Fix: A pass drops those items and baskets first and groups what is left. Lines are partitioned by order from the start, unless one order would fill half a task's share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 800 s, shuffle 2.38 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.59 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 366 -> 604 MB; at 6 GB of input CPU 3722 -> 2834 s, shuffle 14.16 -> 11.75 GB, spill 1.49 -> 0.00 GB, read 2.50 -> 3.81 GB, longest task 65 -> 25 s, peak JVM execution memory of a task 948 -> 671 MB; with hot keys, at 1 GB of input CPU 652 -> 698 s, shuffle 1.34 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.56 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 366 -> 366 MB.

@@ -23,7 +23,21 @@ def _with_one_more(baskets: DataFrame) -> DataFrame:
     return one_more.select(F.concat("items", F.array("item")).alias("items"), F.expr("slice(rest, 1, before)").alias("rest"), "n")
 
 
-def frequent_itemsets(entries: DataFrame, min_baskets: int = 10, min_share: float = 0.0) -> DataFrame:
+def _still_growing(grown: DataFrame, joining: DataFrame) -> DataFrame:
+    """What may join each frequent set, as one row for baskets that are alike in it.
+
+    A set takes one item and needs another before it, so baskets with fewer than two are done and leave
+    before each shuffle.  Set and rest are grouped as one value, or a shuffled join would leave all baskets
+    of a common set on one task.
+    """
+    several = F.size("rest") > 1
+    left = grown.where(several).join(joining, "items").withColumn("rest", F.array_intersect("rest", "joining")).where(several)
+    return left.groupBy(F.struct("items", "rest").alias("alike")).agg(F.sum("n").alias("n")).select("alike.*", "n")
+
+
+def frequent_itemsets(
+    entries: DataFrame, min_baskets: int = 10, min_share: float = 0.0, whole_baskets: bool = False
+) -> DataFrame:
     """Sets of two or more items that many baskets of ``entries`` (basket, item) hold together.
 
     A set is frequent if at least ``min_baskets`` baskets and a share of ``min_share`` of all baskets hold
@@ -34,9 +48,13 @@ def frequent_itemsets(entries: DataFrame, min_baskets: int = 10, min_share: floa
     the average basket's size divided by ``min_share``, so one huge basket stays small.  Sets then grow from
     their rarest item on, by one item a pass.  A pass keeps, for each frequent set, what baskets hold before
     it and may still join it; baskets that are alike in that are counted as one row.
+
+    ``whole_baskets`` partitions the entries by basket from the start, which spares later shuffles; it is for
+    entries of which no basket fills a task (``keys_fit_tasks``).
     """
     ensure_checkpoint_dir(entries.sparkSession)
-    pairs = entries.where("basket IS NOT NULL AND item IS NOT NULL").select("basket", "item").distinct().checkpoint()
+    pairs = entries.where("basket IS NOT NULL AND item IS NOT NULL").select("basket", "item")
+    pairs = (pairs.repartition("basket") if whole_baskets else pairs).distinct().checkpoint()
     n_all = pairs.select("basket").distinct().count()
     least = max(min_baskets, math.ceil(round(n_all * min_share, 6)))
     single = pairs.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= least).orderBy(F.desc("n"))
@@ -54,8 +72,7 @@ def frequent_itemsets(entries: DataFrame, min_baskets: int = 10, min_share: floa
         if not n_found:
             break
         joining = _sent_if_small(joint.groupBy("items").agg(F.collect_list("item").alias("joining")), n_found)
-        grown = grown.join(joining, "items").withColumn("rest", F.array_intersect("rest", "joining"))
-        grown = _with_one_more(grown).groupBy("items", "rest").agg(F.sum("n").alias("n")).checkpoint()
+        grown = _with_one_more(_still_growing(grown, joining).checkpoint())
     sets = reduce(DataFrame.unionByName, found).withColumn("code", F.explode("codes")).join(single, "code")
     sets = sets.groupBy("codes", "n_baskets").agg(F.array_sort(F.collect_list("item")).alias("items"), F.product("item_share").alias("chance"))
     share = F.col("n_baskets") / n_all

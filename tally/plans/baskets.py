@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.itemsets import frequent_itemsets
+from tally.operators.ordered import keys_fit_tasks
 from tally.operators.overlaps import daily_peaks
 from tally.plans.tables import load
 
@@ -18,7 +19,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products that customers often buy in one order, and how much more often than by chance."""
     names = load(spark, data_dir, "part").select(F.col("p_partkey").alias("l_partkey"), F.col("p_name").alias("item"))
     lines = load(spark, data_dir, "lineitem").select(F.col("l_orderkey").alias("basket"), "l_partkey")
-    return frequent_itemsets(lines.join(names, "l_partkey"), MIN_ORDERS, MIN_SHARE)
+    return frequent_itemsets(lines.join(names, "l_partkey"), MIN_ORDERS, MIN_SHARE, whole_baskets=keys_fit_tasks(lines, "basket"))
 
 
 def open_orders_peak(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from itertools import combinations
 import pytest
 
 from tally.operators.fuzzy import closest_names
-from tally.operators.itemsets import frequent_itemsets
+from tally.operators.itemsets import _still_growing, frequent_itemsets
 from tally.operators.overlaps import daily_peaks
 from tally.plans.activity import funnel
+from tally.plans.baskets import products_bought_together
 
 DAY = dt.timedelta(days=1)
 START = dt.datetime(2024, 2, 27)
@@ -29,13 +30,14 @@ def plain_sets(baskets, least):
     return found
 
 
+@pytest.mark.parametrize("whole", [False, True])
 @pytest.mark.parametrize("min_share, least", [(0.0, 4), (0.1, 6), (0.95, 57)])
-def test_item_sets_of_small_baskets(spark, min_share, least):
+def test_item_sets_of_small_baskets(spark, min_share, least, whole):
     rng = random.Random(2)
     baskets = {i: set(rng.sample("abcdefgé漢", rng.randint(1, 6))) for i in range(60)}
     rows = [(basket, item) for basket, items in baskets.items() for item in items]
     rows += rows[:20] + [(None, "a"), (1, None), (777, None)]
-    found = frequent_itemsets(spark.createDataFrame(rows, "basket long, item string"), 4, min_share).collect()
+    found = frequent_itemsets(spark.createDataFrame(rows, "basket long, item string"), 4, min_share, whole).collect()
     assert {tuple(r["items"]): (r.n_baskets, r.share, r.lift) for r in found} == plain_sets(baskets, least)
     assert all(r.n_items == len(r["items"]) for r in found)
 
@@ -57,6 +59,30 @@ def test_long_sets_in_mixed_company(spark):
     assert max(map(len, want)) >= 6
 
 
+def test_baskets_that_cannot_grow_a_set_leave_before_the_shuffle(spark):
+    grown = spark.createDataFrame([([5], [0, 1, 2], 3), ([5], [0, 2], 4), ([5], [2, 3], 9), ([6], [0, 1], 7)], "items array<long>, rest array<long>, n long")
+    joining = spark.createDataFrame([([5], [2, 0])], "items array<long>, joining array<long>")
+    left = _still_growing(grown, joining)
+    assert [tuple(r) for r in left.collect()] == [([5], [0, 2], 7)]
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert "size(" in plan[plan.index("Aggregate") :]
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_products_of_ordinary_and_of_huge_orders(spark, tmp_path, monkeypatch, hot):
+    # Made-up lines; with ``hot``, one order holds a third of them.
+    lines = spark.range(24_000).selectExpr("id DIV 3 AS l_orderkey", "id % 3 + 3 * (id DIV 12000) AS l_partkey")
+    if hot:
+        lines = lines.unionByName(spark.range(12_000).selectExpr("-1L AS l_orderkey", "id % 3 AS l_partkey"))
+    lines.write.parquet(f"{tmp_path}/lineitem.parquet")
+    spark.range(7).selectExpr("id AS p_partkey", "concat('part ', id) AS p_name").write.parquet(f"{tmp_path}/part.parquet")
+    asked = []
+    monkeypatch.setattr("tally.plans.baskets.frequent_itemsets", lambda *a, **k: asked.append(k["whole_baskets"]) or frequent_itemsets(*a, **k))
+    found = {tuple(r["items"]): r.n_baskets for r in products_bought_together(spark, str(tmp_path)).collect()}
+    sets = [c for first in (0, 3) for n in (2, 3) for c in combinations([f"part {first + i}" for i in range(3)], n)]
+    assert found == {s: 4000 + (hot and s[0] < "part 3") for s in sets} and asked == [not hot]
+
+
 def test_peaks_of_open_intervals(spark):
     rng = random.Random(3)
     moment = lambda: START + rng.choice([dt.timedelta(hours=12), dt.timedelta(minutes=7), DAY]) * rng.randint(0, 12)
