op3_language_id: score the letter sequences of new words together

Symptom: op3_language_id took 873 CPU seconds per GB, 801 of them in Python.
Evidence: In a profile of the labelling, most of the time went to scoring words seen for the first time, one letter sequence after another; "dog", "dog," and "(dog)" were each scored anew.
Fix: Letter sequences of up to 50,000 new words are looked up in one call, and words with the same letters are scored once. Scores, languages and spans stay the same.
Effect: at 0.6 GB of input CPU 764 -> 528 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 57 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6204 -> 4174 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 140 -> 98 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 370 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,10 +11,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
+from string import digits, punctuation
 from unicodedata import category, name
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +37,10 @@ SCRIPT_SHARE = 0.05
 
 GRAM_SIZES = (1, 2, 3)
 
-#: Words whose scores a process remembers, and words that it labels at a time.
+#: Words whose scores a process remembers, words that it labels at a time, and new ones scored at a time.
 MAX_WORDS = 500_000
 WORDS_AT_A_TIME = 1_000_000
+NEW_WORDS_AT_A_TIME = 50_000
 
 
 def grams(word: str) -> list[str]:
@@ -47,6 +51,7 @@ def grams(word: str) -> list[str]:
 
 def letters_only(word: str) -> str:
     """The letters of a word, with the vowel signs and accents that belong to them."""
+    word = word.strip(digits + punctuation)
     return word if word.isalpha() else "".join(c for c in word if c.isalpha() or (c > "\x7f" and category(c)[0] == "M"))
 
 
@@ -62,11 +67,11 @@ class LanguageModel:
     def __init__(self, counts: dict[tuple[str, str], int]):
         self.languages = sorted({language for language, _ in counts})
         place = {language: i for i, language in enumerate(self.languages)}
-        self.grams = {gram: i for i, gram in enumerate(sorted({gram for _, gram in counts}))}
-        table = np.full((len(self.grams) + 1, len(self.languages)), 0.5)  # the last row is for unseen ones
+        grams = {gram: i for i, gram in enumerate(sorted({gram for _, gram in counts}))}
+        table = np.full((len(grams) + 1, len(self.languages)), 0.5)  # the last row is for unseen ones
         for (language, gram), n in counts.items():
-            table[self.grams[gram], place[language]] += n
-        sizes = np.array([len(gram) for gram in self.grams] + [0])
+            table[grams[gram], place[language]] += n
+        sizes = np.array([len(gram) for gram in grams] + [0])
         self.logs = np.zeros_like(table)
         for size in GRAM_SIZES:
             rows = sizes == size
@@ -74,12 +79,17 @@ class LanguageModel:
         self.logs -= self.logs.max(axis=1, keepdims=True) if self.languages else 0.0
         self.logs = self.logs.astype(np.float32)
         letters: dict[str, np.ndarray] = {}
-        for gram, row in self.grams.items():
+        for gram, row in grams.items():
             if len(gram) == 1:
                 script = script_of(gram)
                 letters[script] = letters.get(script, 0.0) + table[row] - 0.5
         total = np.maximum(1.0, sum(letters.values()))
-        self.users = {script: n / total >= SCRIPT_SHARE for script, n in letters.items()}
+        self.scripts = {script: i for i, script in enumerate(letters)}
+        self.users = np.zeros((len(letters) + 1, len(self.languages)), bool)  # the last row is for other scripts
+        for script, n in letters.items():
+            self.users[self.scripts[script]] = n / total >= SCRIPT_SHARE
+        self.alphabet = {letter: i for i, letter in enumerate(sorted({"^", "$"}.union(*grams)), 1)}
+        self.numbers = pa.array([self.number(gram) for gram in grams], pa.int64())
         self.forget()
 
     def forget(self) -> None:
@@ -89,25 +99,44 @@ class LanguageModel:
         self.weights = np.zeros(1, np.int64)  # letters that a word's language is known by
         self.letters = np.zeros(1, np.int64)
 
+    def number(self, gram: str) -> int:
+        """A number for a letter sequence, with a digit for each letter."""
+        number = 0
+        for letter in gram:
+            number = number * (len(self.alphabet) + 2) + self.alphabet[letter]
+        return number
+
+    def gram_rows(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The table's rows for the ``grams`` of each word, one word after the other, and where each word starts."""
+        text = "".join([f"^{word}$" for word in words])
+        other = len(self.alphabet) + 1  # any letter that was never seen
+        letters = np.fromiter(map(self.alphabet.get, text, repeat(other)), np.int64, len(text))
+        word = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
+        inner = (letters != self.alphabet["^"]) & (letters != self.alphabet["$"])
+        numbers, owners = [letters[inner]], [word[inner]]
+        longer = letters
+        for size in GRAM_SIZES[1:]:
+            longer = longer[:-1] * (other + 1) + letters[size - 1 :]
+            inside = word[: len(longer)] == word[size - 1 :]
+            numbers.append(longer[inside])
+            owners.append(word[: len(longer)][inside])
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        rows = pc.index_in(pa.array(np.concatenate(numbers)[order]), value_set=self.numbers)
+        return rows.fill_null(len(self.numbers)).to_numpy(), np.searchsorted(owner[order], np.arange(len(words)))
+
     def learn(self, words: list[str]) -> None:
-        """Score new words, all at once."""
-        unseen = len(self.grams)
-        flat, starts, allowed, weights, letters = [], [], [], [], []
-        no_language = np.zeros(len(self.languages), bool)
-        for word in words:
-            plain = letters_only(word)
-            script = script_of(plain)
-            users = self.users.get(script, no_language)
-            starts.append(len(flat))
-            flat += [self.grams.get(gram, unseen) for gram in grams(plain)] or [unseen]
-            allowed.append(users)
-            weights.append(len(plain) * bool(users.any()))
-            letters.append(len(plain))
-            self.words[word] = len(self.weights) + len(starts) - 1
-        allowed, known = np.array(allowed), np.array(weights)[:, None] > 0
-        scores = np.add.reduceat(self.logs[flat], starts, axis=0)
+        """Score new words, all at once; those with the same letters are scored as one."""
+        plain = [letters_only(word) for word in words]
+        place = {letters: i for i, letters in enumerate(dict.fromkeys(plain), len(self.weights))}
+        self.words.update(zip(words, map(place.__getitem__, plain), strict=True))
+        rows, starts = self.gram_rows(list(place))
+        allowed = self.users[[self.scripts.get(script_of(letters), -1) for letters in place]]
+        letters = np.array([len(letters) for letters in place])
+        weights = letters * allowed.any(axis=1)
+        scores = np.add.reduceat(self.logs[rows], starts, axis=0)
         lowest = scores.min(axis=1, keepdims=True, initial=0) - SWITCH_PENALTY
-        scores = np.where(known, np.where(allowed, scores, lowest), 0).astype(np.float32)
+        scores = np.where(weights[:, None] > 0, np.where(allowed, scores, lowest), 0).astype(np.float32)
         self.scores = np.concatenate([self.scores, scores])
         self.weights = np.concatenate([self.weights, weights])
         self.letters = np.concatenate([self.letters, letters])
@@ -117,9 +146,9 @@ class LanguageModel:
         if len(self.words) > MAX_WORDS:
             self.forget()
         split = [text.lower().split() for text in texts]
-        new = {word for words in split for word in words if word not in self.words}
-        if new:
-            self.learn(sorted(new))
+        new = sorted(set(chain.from_iterable(split)).difference(self.words))
+        for start in range(0, len(new), NEW_WORDS_AT_A_TIME):
+            self.learn(new[start : start + NEW_WORDS_AT_A_TIME])
         return [np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)) for words in split]
 
 

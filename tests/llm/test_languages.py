@@ -7,10 +7,12 @@ import pytest
 from tally.llm.languages import (
     LanguageModel,
     best_path,
+    grams,
     held_out,
     identify,
     label_texts,
     learn_languages,
+    letters_only,
     predict_languages,
     with_known_language,
 )
@@ -88,6 +90,26 @@ def test_words_are_scored_alike_after_forgetting(monkeypatch):
     assert label_texts(model, ["x x y y y", "y"]) == first
 
 
+def test_words_are_scored_by_their_letter_sequences(model, monkeypatch):
+    # odd words made up for the test: unseen letters, marks, signs within and around, none at all
+    words = ["dog", "dog,", "(dog)", "d-o-g", "über", "лиса", "漢字", "zzß", "e\u0301a", "x", "^a$", "12", "--", "½dog", "a\U0001f600b"]
+    rows, starts = model.gram_rows([letters_only(word) for word in words])
+    numbers = model.numbers.to_pylist()
+    for word, own in zip(words, np.split(rows, starts[1:]), strict=True):
+        known = [model.number(g) if set(g) <= set(model.alphabet) else None for g in grams(letters_only(word))]
+        assert own.tolist() == [numbers.index(n) if n in numbers else len(numbers) for n in known]
+    text = " ".join(words)
+    model.forget()
+    (places,) = model.places([text])
+    assert len(set(places[:4].tolist())) == 1 and len(model.scores) < len(words)
+    together = model.scores[places], model.weights[places], model.letters[places]
+    model.forget()
+    monkeypatch.setattr("tally.llm.languages.NEW_WORDS_AT_A_TIME", 1)
+    (places,) = model.places([text])
+    for one, other in zip(together, (model.scores[places], model.weights[places], model.letters[places]), strict=True):
+        assert np.array_equal(one, other)
+
+
 def test_languages_of_any_script_are_known(spark):
     # short texts made up for the test, in scripts that put vowel signs after their letters
     texts = {
